@@ -81,21 +81,17 @@ def frequent_itemsets(
     singles = bags.select(*groups, "w", F.explode("bag").alias("e")).groupBy(*groups, F.col("e.v").alias("v")).agg(
         F.sum(F.col("w") * F.col("e.m")).alias("support")
     )
-    singles = scratch.materialize(singles, "singles")
-    level = scratch.materialize(
-        singles.where(F.col("support") >= level_threshold(min_support, support_step, 1)).select(
-            *groups, F.lit(1).alias("k"), F.array("v").alias("itemset"), "support"
-        ),
-        "level-1",
+    singles = scratch.materialize(
+        singles.withColumn("kept", F.col("support") >= level_threshold(min_support, support_step, 1)), "singles"
     )
+    level = singles.where("kept").select(*groups, F.lit(1).alias("k"), F.array("v").alias("itemset"), "support")
     levels = [level]
-    kept = level.count()
-    if max_size < 2 or kept == 0:
+    tally = singles.agg(F.count(F.lit(1)).alias("all"), F.count(F.when(F.col("kept"), F.lit(1))).alias("kept")).collect()[0]
+    if max_size < 2 or tally["kept"] == 0:
         return _union(levels, out_cols)
 
-    bags = _trim_bags(bags, level, groups, scratch, trim=kept < singles.count())
-    state = _initial_state(bags, groups)
-    state = scratch.materialize(state.where((F.size("rest") > 0) | (F.col("c") < F.col("m"))), "state-1")
+    bags = _trim_bags(bags, level, groups, scratch, trim=tally["kept"] < tally["all"])
+    state = _initial_state(bags, groups).where((F.size("rest") > 0) | (F.col("c") < F.col("m")))
 
     for k in range(2, max_size + 1):
         candidates = _extend(state, groups, occurrence)

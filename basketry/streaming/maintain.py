@@ -144,15 +144,14 @@ class LogMaintainer:
         partials = scratch.materialize(session_partials(valid, self.catalog), "partials")
         old_state = self.state.current()
         touched = partials.select("session_id")
-        old_touched = scratch.materialize(old_state.join(touched, "session_id", "left_semi"), "old-touched")
-        new_state = scratch.materialize(merge_states(old_state, partials), "state")
-        new_touched = scratch.materialize(new_state.join(touched, "session_id", "left_semi"), "new-touched")
+        old_touched = old_state.join(touched, "session_id", "left_semi")
+        new_state = self.state.stage(merge_states(old_state, partials))
+        new_touched = new_state.join(touched, "session_id", "left_semi")
 
         if "purchases" in self.tables:
             delta = _contributions(old_touched, -1).unionByName(_contributions(new_touched, 1))
             purchases = self._commit("purchases", _apply_counts(self.table("purchases"), delta, ["user_id", "item"]), batch_id)
-            affected = delta.select("user_id").distinct()
-            affected = scratch.materialize(affected, "affected-users")
+            affected = scratch.materialize(delta.select("user_id").distinct(), "affected-users")
             if "history" in self.tables:
                 rebuilt = (
                     purchases.join(affected, "user_id", "left_semi")
@@ -169,7 +168,7 @@ class LogMaintainer:
         if "support" in self.tables:
             delta = _support_contributions(old_touched, -1).unionByName(_support_contributions(new_touched, 1))
             self._commit("support", _apply_counts(self.table("support"), delta, ["itemset"]), batch_id)
-        self.state.commit(new_state, batch_id)
+        self.state.publish(batch_id)
 
     def _commit(self, name: str, df: DataFrame, batch_id: int) -> DataFrame:
         store = self.stores[name]

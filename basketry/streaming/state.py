@@ -77,44 +77,67 @@ def sessions_from_state(state: DataFrame) -> DataFrame:
 
 
 class VersionedTable:
-    """A table replaced as a whole by numbered versions, with an append-only commit log."""
+    """A table replaced as a whole by numbered versions, with an append-only commit log.
+
+    ``stage`` writes the next version's files; ``publish`` appends its row to the log,
+    which is the commit point.  One writer owns a table at a time; it reads the log once
+    and then tracks the head itself.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
-
-    def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.path}/_commits")
-        except Exception:
-            return None
+        self._head: tuple[int, int] | None = None
+        self._head_read = False
+        self._staged: int | None = None
 
     def last(self) -> tuple[int, int] | None:
         """``(version, batch_id)`` of the last committed version, or None."""
-        log = self._log()
-        if log is None:
-            return None
-        row = log.orderBy(F.col("version").desc()).limit(1).collect()
-        return (int(row[0]["version"]), int(row[0]["batch_id"])) if row else None
+        if not self._head_read:
+            try:
+                log = self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.path}/_commits")
+                row = log.orderBy(F.col("version").desc()).limit(1).collect()
+            except Exception:
+                row = []
+            self._head = (int(row[0]["version"]), int(row[0]["batch_id"])) if row else None
+            self._head_read = True
+        return self._head
+
+    def _read(self, version: int) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={version}")
 
     def current(self) -> DataFrame:
         """The last committed version, or an empty table with the schema."""
         last = self.last()
         if last is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={last[0]}")
+        return self._read(last[0])
 
-    def commit(self, df: DataFrame, batch_id: int) -> DataFrame:
-        """Write ``df`` as the next version and record it; returns the written version."""
+    def stage(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` as the next version, not yet visible; returns the written data."""
         last = self.last()
         version = 0 if last is None else last[0] + 1
-        target = f"{self.path}/v={version}"
-        df.write.mode("overwrite").parquet(target)
+        df.write.mode("overwrite").parquet(f"{self.path}/v={version}")
+        self._staged = version
+        return self._read(version)
+
+    def publish(self, batch_id: int) -> None:
+        """Make the staged version current, recording the batch it holds."""
+        version = self._staged
+        if version is None:
+            raise RuntimeError("nothing staged")
         self.spark.createDataFrame([(version, batch_id)], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{self.path}/_commits"
         )
-        return self.spark.read.schema(self.schema).parquet(target)
+        self._head = (version, batch_id)
+        self._staged = None
+
+    def commit(self, df: DataFrame, batch_id: int) -> DataFrame:
+        """Stage and publish in one step."""
+        written = self.stage(df)
+        self.publish(batch_id)
+        return written
 
     def done(self, batch_id: int) -> bool:
         """Whether a batch with this id, or a later one, is already committed."""
