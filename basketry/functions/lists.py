@@ -39,7 +39,7 @@ def numbers_from_labels(labels: Column, prefix: str, distinct: bool = True) -> C
     nums = F.filter(nums, lambda x: x.isNotNull())
     if distinct:
         nums = F.array_distinct(nums)
-    return F.array_sort(nums)
+    return F.sort_array(nums)
 
 
 def label_list(numbers: Column, prefix: str) -> Column:
@@ -59,7 +59,7 @@ def parse_int_list(text: Column) -> Column:
     """
     inner = F.regexp_replace(text, r"[\[\] ]", "")
     nums = F.transform(F.split(inner, ",", -1), lambda x: x.try_cast("bigint"))
-    parsed = F.when(F.exists(nums, lambda x: x.isNull()), F.lit(None)).otherwise(F.array_sort(nums))
+    parsed = F.when(F.exists(nums, lambda x: x.isNull()), F.lit(None)).otherwise(F.sort_array(nums))
     return F.when(text.rlike(INT_LIST_PATTERN), parsed)
 
 
@@ -97,10 +97,18 @@ def render_double(value: Column) -> Column:
 def binomial(n: str, k: str) -> Column:
     """Exact ``C(n, k)`` for ``k >= 1``, from SQL expressions ``n`` and ``k``.
 
-    Multiplies step by step, ``C(n, i) = C(n, i - 1) * (n - i + 1) div i``, so every
-    quotient is whole and no floating point enters the count.
+    Small ``k`` (the usual itemset sizes) use closed forms in plain arithmetic, which
+    stays in generated code; larger ``k`` multiply step by step,
+    ``C(n, i) = C(n, i - 1) * (n - i + 1) div i``, so every quotient is whole and no
+    floating point enters the count.
     """
-    return F.expr(f"aggregate(sequence(1, CAST({k} AS INT)), CAST(1 AS BIGINT), (acc, i) -> acc * ({n} - i + 1) div i)")
+    m = f"CAST({n} AS BIGINT)"
+    return F.expr(
+        f"CASE WHEN {k} = 1 THEN {m} "
+        f"WHEN {k} = 2 THEN {m} * ({m} - 1) div 2 "
+        f"WHEN {k} = 3 THEN {m} * ({m} - 1) * ({m} - 2) div 6 "
+        f"ELSE aggregate(sequence(1, CAST({k} AS INT)), CAST(1 AS BIGINT), (acc, i) -> acc * ({m} - i + 1) div i) END"
+    )
 
 
 def _regex_literal(sep: str) -> str:

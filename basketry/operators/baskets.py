@@ -53,7 +53,7 @@ def user_product_bags(valid: DataFrame, prefix: str = "p-") -> DataFrame:
     counted = tokens.select("user_id", strip_prefix(F.col("token"), prefix).cast("bigint").alias("v")).groupBy(
         "user_id", "v"
     ).agg(F.count(F.lit(1)).alias("m"))
-    return counted.groupBy("user_id").agg(F.array_sort(F.collect_list(F.struct("v", "m"))).alias("bag"))
+    return counted.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("v", "m"))).alias("bag"))
 
 
 def expand_bag(bag: str = "bag") -> F.Column:
@@ -68,7 +68,7 @@ def user_product_baskets(valid: DataFrame, prefix: str = "p-") -> DataFrame:
 
 def presence_bags(baskets: DataFrame, items: str = "items", group_col: str | None = None) -> DataFrame:
     """Weighted bags from baskets whose items count once each; empty baskets add nothing."""
-    keys = ([group_col] if group_col else []) + [F.array_sort(F.array_distinct(items)).alias("_items")]
+    keys = ([group_col] if group_col else []) + [F.sort_array(F.array_distinct(items)).alias("_items")]
     grouped = baskets.where(F.size(items) > 0).groupBy(*keys).agg(F.count(F.lit(1)).alias("w"))
     cols = [group_col] if group_col else []
     bag = F.transform("_items", lambda x: F.struct(x.alias("v"), F.lit(1).cast("bigint").alias("m")))
@@ -78,7 +78,7 @@ def presence_bags(baskets: DataFrame, items: str = "items", group_col: str | Non
 def occurrence_bags(baskets: DataFrame, items: str = "items", group_col: str | None = None) -> DataFrame:
     """Weighted run-length bags from baskets that keep repeated items."""
     rle = F.transform(
-        F.array_sort(F.array_distinct(items)),
+        F.sort_array(F.array_distinct(items)),
         lambda x: F.struct(x.alias("v"), F.size(F.filter(items, lambda y: y == x)).cast("bigint").alias("m")),
     )
     keys = ([group_col] if group_col else []) + [rle.alias("bag")]

@@ -138,7 +138,7 @@ def _trim_bags(bags: DataFrame, level1: DataFrame, groups: list[str], scratch: S
         *groups, "bag", "w", F.col("e.v").alias("v"), F.col("e.m").alias("m")
     )
     kept = exploded.join(items, groups + ["v"], "left_semi")
-    rebuilt = kept.groupBy(*groups, "bag", "w").agg(F.array_sort(F.collect_list(F.struct("v", "m"))).alias("trimmed"))
+    rebuilt = kept.groupBy(*groups, "bag", "w").agg(F.sort_array(F.collect_list(F.struct("v", "m"))).alias("trimmed"))
     regrouped = rebuilt.groupBy(*groups, F.col("trimmed").alias("bag")).agg(F.sum("w").alias("w"))
     return scratch.materialize(regrouped, "trimmed-bags")
 

@@ -22,7 +22,7 @@ from basketry.runtime import broadcast_if_small
 def purchase_history(sessions: DataFrame, event_type: str = "SALE") -> DataFrame:
     """Distinct families of each user's sessions whose merged type is exactly ``event_type``."""
     bought = sessions.where(F.col("event_type") == event_type).select("user_id", F.explode("items").alias("item"))
-    return bought.groupBy("user_id").agg(F.array_sort(F.collect_set("item")).alias("items"))
+    return bought.groupBy("user_id").agg(F.sort_array(F.collect_set("item")).alias("items"))
 
 
 def product_purchase_history(valid: DataFrame, prefix: str = "p-") -> DataFrame:
@@ -31,7 +31,7 @@ def product_purchase_history(valid: DataFrame, prefix: str = "p-") -> DataFrame:
         "user_id", F.explode(product_tokens(F.col("products"))).alias("token")
     )
     items = sales.select("user_id", strip_prefix(F.col("token"), prefix).alias("item"))
-    return items.groupBy("user_id").agg(F.array_sort(F.collect_set("item")).alias("items"))
+    return items.groupBy("user_id").agg(F.sort_array(F.collect_set("item")).alias("items"))
 
 
 def user_item_purchases(sessions: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def user_item_purchases(sessions: DataFrame) -> DataFrame:
 def user_transactions(sessions: DataFrame) -> DataFrame:
     """Each user's sale sessions as a sorted list of family lists, boundaries kept."""
     sales = sessions.where(F.col("event_type") == "SALE")
-    return sales.groupBy("user_id").agg(F.array_sort(F.collect_list("items")).alias("transactions"))
+    return sales.groupBy("user_id").agg(F.sort_array(F.collect_list("items")).alias("transactions"))
 
 
 def labelled_rules(rules: DataFrame, prefix: str = "f-", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -91,9 +91,9 @@ def collapse_matches(matches: DataFrame, exclude_purchased: bool = False) -> Dat
     if exclude_purchased:
         aggs.append(F.first("items").alias("items"))
     grouped = labels.groupBy("user_id").agg(*aggs)
-    items = F.array_sort("recommended")
+    items = F.sort_array("recommended")
     if exclude_purchased:
-        items = F.array_sort(F.array_except("recommended", "items"))
+        items = F.sort_array(F.array_except("recommended", "items"))
     return grouped.select("user_id", items.alias("items"))
 
 

@@ -44,7 +44,7 @@ def catalog_conflicts(catalog: DataFrame) -> DataFrame:
     """Products the catalog assigns to two or more families, with their line count."""
     cleaned = catalog.select("product_id", F.regexp_replace("family_id", " ", "").alias("family_id"))
     per_product = cleaned.groupBy("product_id").agg(
-        F.array_sort(F.collect_set("family_id")).alias("families"), F.count(F.lit(1)).alias("lines")
+        F.sort_array(F.collect_set("family_id")).alias("families"), F.count(F.lit(1)).alias("lines")
     )
     return per_product.where(F.size("families") >= 2)
 

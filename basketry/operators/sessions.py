@@ -47,7 +47,7 @@ def event_product_families(events: DataFrame, catalog_pairs: DataFrame) -> DataF
 def event_family_lists(product_families: DataFrame) -> DataFrame:
     """Each event's families, sorted by code point, repeats kept (one per product)."""
     return product_families.groupBy(*EVENT_KEY).agg(
-        F.array_sort(F.collect_list("family_id")).alias("families")
+        F.sort_array(F.collect_list("family_id")).alias("families")
     )
 
 
@@ -74,11 +74,11 @@ def merge_sessions(lines: DataFrame, keep_repeats: bool = False) -> DataFrame:
         F.min("row").alias("least"), F.collect_set("family").alias("all_items")
     )
     if keep_repeats:
-        items = F.array_sort(
+        items = F.sort_array(
             F.concat(F.col("least.families"), F.array_except("all_items", "least.families"))
         )
     else:
-        items = F.array_sort("all_items")
+        items = F.sort_array("all_items")
     return merged.select(
         F.col("least.day").alias("day"),
         F.col("least.user_id").alias("user_id"),
@@ -113,7 +113,7 @@ def session_lines_families(session_lines: DataFrame) -> DataFrame:
         "user_id",
         "session_id",
         "event_type",
-        F.array_sort(split_tokens(F.col("families"), ";")).alias("families"),
+        F.sort_array(split_tokens(F.col("families"), ";")).alias("families"),
     )
 
 

@@ -10,27 +10,33 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketry.functions.lists import parse_decimal, parse_int_list, split_tokens
+from basketry.functions.lists import parse_decimal, parse_int_list
 
 EVENT_TYPES = ("SALE", "VIEW")
 
-# A product token after trimming: "p-" then ASCII digits, nothing else.
-PRODUCT_TOKEN_PATTERN = r"^p-[0-9]+\z"
+# A whole product list whose every comma-separated token, once spaces around it are
+# trimmed, is empty or "p-" followed by ASCII digits.  Possessive quantifiers keep the
+# match linear on the longest lines.
+PRODUCT_LIST_PATTERN = r"^ *+(p-[0-9]++ *+)?+(, *+(p-[0-9]++ *+)?+)*+\z"
 
 
 def product_tokens(products: Column) -> Column:
-    """Tokens of a raw product list: split on ',', spaces trimmed, empty tokens dropped."""
-    return split_tokens(products, ",")
+    """Tokens of a raw product list: split on ',', spaces trimmed, empty tokens dropped.
+
+    Built from native functions only (trim, a regex split that swallows the spaces
+    around each comma, and ``array_remove``), so it runs in generated code even on
+    lines with hundreds of products.
+    """
+    return F.array_remove(F.split(F.trim(products), " *, *", -1), "")
 
 
 def valid_log_flag(df: DataFrame) -> Column:
     """True for log rows whose session, type and every product token are well formed."""
-    tokens = product_tokens(F.col("products"))
     ok = (
         F.col("session_id").isNotNull()
         & F.col("products").isNotNull()
         & F.col("event_type").isin(*EVENT_TYPES)
-        & F.forall(tokens, lambda t: t.rlike(PRODUCT_TOKEN_PATTERN))
+        & F.col("products").rlike(PRODUCT_LIST_PATTERN)
     )
     return F.coalesce(ok, F.lit(False))
 

@@ -156,7 +156,7 @@ class LogMaintainer:
                 rebuilt = (
                     purchases.join(affected, "user_id", "left_semi")
                     .groupBy("user_id")
-                    .agg(F.array_sort(F.collect_list("item")).alias("items"))
+                    .agg(F.sort_array(F.collect_list("item")).alias("items"))
                 )
                 rebuilt = scratch.materialize(rebuilt, "rebuilt-history")
                 kept = self.table("history").join(affected, "user_id", "left_anti")

@@ -50,7 +50,7 @@ def session_partials(valid: DataFrame, catalog_pairs: DataFrame) -> DataFrame:
         "session_id", F.when(F.col("pos") == 0, F.col("row")).alias("row"), "family"
     )
     return exploded.groupBy("session_id").agg(
-        F.min("row").alias("least"), F.array_sort(F.collect_set("family")).alias("items")
+        F.min("row").alias("least"), F.sort_array(F.collect_set("family")).alias("items")
     )
 
 
@@ -61,7 +61,7 @@ def merge_states(*states: DataFrame) -> DataFrame:
         union = union.unionByName(s.select("session_id", "least", "items"))
     exploded = union.select("session_id", "least", F.explode("items").alias("family"))
     return exploded.groupBy("session_id").agg(
-        F.min("least").alias("least"), F.array_sort(F.collect_set("family")).alias("items")
+        F.min("least").alias("least"), F.sort_array(F.collect_set("family")).alias("items")
     )
 
 
