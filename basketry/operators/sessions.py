@@ -25,28 +25,31 @@ EVENT_KEY = ["day", "user_id", "session_id", "products", "event_type"]
 SESSION_COLUMNS = ["day", "user_id", "session_id", "items", "event_type"]
 
 
-def distinct_events(valid: DataFrame, with_arrival: bool = True) -> DataFrame:
-    """One row per distinct event; ``arrived_at`` is the earliest arrival of its copies."""
+def distinct_events(valid: DataFrame, with_arrival: bool = True, extra: tuple[str, ...] = ()) -> DataFrame:
+    """One row per distinct event; ``arrived_at`` is the earliest arrival of its copies.
+
+    ``extra`` names further key columns (such as a batch number) kept with each event.
+    """
+    keys = [*EVENT_KEY, *extra]
     if with_arrival:
-        return valid.groupBy(*EVENT_KEY).agg(F.min("arrived_at").alias("arrived_at"))
-    return valid.select(*EVENT_KEY).distinct()
+        return valid.groupBy(*keys).agg(F.min("arrived_at").alias("arrived_at"))
+    return valid.select(*keys).distinct()
 
 
-def event_product_families(events: DataFrame, catalog_pairs: DataFrame) -> DataFrame:
+def event_product_families(events: DataFrame, catalog_pairs: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per distinct (event, product token, family).
 
     A product repeated in one event counts once, a product under two families gives two
     rows, and products missing from the catalog give none.
     """
-    products = events.select(
-        *EVENT_KEY, F.explode(F.array_distinct(product_tokens(F.col("products")))).alias("product_id")
-    )
-    return products.join(catalog_pairs, "product_id").select(*EVENT_KEY, "product_id", "family_id")
+    keys = [*EVENT_KEY, *extra]
+    products = events.select(*keys, F.explode(F.array_distinct(product_tokens(F.col("products")))).alias("product_id"))
+    return products.join(catalog_pairs, "product_id").select(*keys, "product_id", "family_id")
 
 
-def event_family_lists(product_families: DataFrame) -> DataFrame:
+def event_family_lists(product_families: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Each event's families, sorted by code point, repeats kept (one per product)."""
-    return product_families.groupBy(*EVENT_KEY).agg(
+    return product_families.groupBy(*EVENT_KEY, *extra).agg(
         F.sort_array(F.collect_list("family_id")).alias("families")
     )
 
