@@ -91,12 +91,16 @@ def frequent_itemsets(
         return _union(levels, out_cols)
 
     bags = _trim_bags(bags, level, groups, scratch, trim=tally["kept"] < tally["all"])
+    if tally["kept"] == tally["all"]:
+        bags = scratch.materialize(_spread(bags, [*groups, "bag"]), "spread-bags")
     state = _initial_state(bags, groups).where((F.size("rest") > 0) | (F.col("c") < F.col("m")))
 
     for k in range(2, max_size + 1):
         candidates = _extend(state, groups, occurrence)
-        counts = candidates.groupBy(*groups, "itemset").agg(F.sum("contribution").alias("support"))
-        counts = counts.where(F.col("support") >= level_threshold(min_support, support_step, k))
+        counts = candidates.groupBy(*groups, "prefix", "v").agg(F.sum("contribution").alias("support"))
+        counts = counts.where(F.col("support") >= level_threshold(min_support, support_step, k)).select(
+            *groups, F.concat("prefix", F.array("v")).alias("itemset"), "support"
+        )
         if k >= 3:
             counts = _prune(counts, level, groups, k)
         level = scratch.materialize(counts.select(*groups, F.lit(k).alias("k"), "itemset", "support"), f"level-{k}")
@@ -105,14 +109,19 @@ def frequent_itemsets(
         levels.append(level)
         if k == max_size:
             break
-        kept_sets = broadcast_if_small(level.select(*groups, "itemset"))
-        survivors = candidates.join(kept_sets, groups + ["itemset"], "left_semi").where(
-            (F.size("rest") > 0) | (F.col("c") < F.col("m"))
-        )
-        state = scratch.materialize(
-            survivors.groupBy(*groups, "itemset", "c", "m", "rest").agg(F.sum("w").alias("w")),
-            f"state-{k}",
+        kept_sets = broadcast_if_small(
+            level.select(*groups, F.slice("itemset", 1, k - 1).alias("prefix"), F.element_at("itemset", -1).alias("v"))
         )
+        survivors = candidates.join(kept_sets, groups + ["prefix", "v"], "left_semi").select(
+            *groups,
+            F.concat("prefix", F.array("v")).alias("itemset"),
+            "w",
+            "c",
+            "m",
+            F.slice("rest", F.col("pos") + 2, F.greatest(F.size("rest") - F.col("pos") - 1, F.lit(0))).alias("rest"),
+        ).where((F.size("rest") > 0) | (F.col("c") < F.col("m")))
+        merged = survivors.groupBy(*groups, "itemset", "c", "m", "rest").agg(F.sum("w").alias("w"))
+        state = scratch.materialize(_spread(merged, [*groups, "itemset", "rest"]), f"state-{k}")
     return _union(levels, out_cols)
 
 
@@ -140,7 +149,19 @@ def _trim_bags(bags: DataFrame, level1: DataFrame, groups: list[str], scratch: S
     kept = exploded.join(items, groups + ["v"], "left_semi")
     rebuilt = kept.groupBy(*groups, "bag", "w").agg(F.sort_array(F.collect_list(F.struct("v", "m"))).alias("trimmed"))
     regrouped = rebuilt.groupBy(*groups, F.col("trimmed").alias("bag")).agg(F.sum("w").alias("w"))
-    return scratch.materialize(regrouped, "trimmed-bags")
+    return scratch.materialize(_spread(regrouped, [*groups, "bag"]), "trimmed-bags")
+
+
+def _spread(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Hash-spread rows over the configured shuffle partitions before they are written.
+
+    A state table is small next to what the following level expands it into, so sizing
+    its files by its own bytes (as adaptive coalescing would) would leave that expansion
+    to a handful of tasks.  A fixed partition count keeps one file per partition and one
+    expansion task per file; hashing on the state spreads a long basket's states.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *cols)
 
 
 def _initial_state(bags: DataFrame, groups: list[str]) -> DataFrame:
@@ -157,26 +178,33 @@ def _initial_state(bags: DataFrame, groups: list[str]) -> DataFrame:
 
 
 def _extend(state: DataFrame, groups: list[str], occurrence: bool) -> DataFrame:
-    """All one-item extensions of the states, each with its support contribution."""
-    if occurrence:
-        closed = F.col("w") * binomial("m", "c")
-    else:
-        closed = F.col("w")
+    """All one-item extensions of the states, each with its support contribution.
+
+    A candidate is kept as ``(prefix, v)`` with the position ``pos`` of ``v`` in the
+    state's ``rest``: counting groups on those columns without building a new array per
+    candidate, and the shorter ``rest`` is cut only for candidates that survive.  A
+    repeated last value is marked with ``pos = -1`` so its ``rest`` stays whole.
+    """
+    closed = F.col("w") * binomial("m", "c") if occurrence else F.col("w")
     fresh = state.select(*groups, "itemset", closed.alias("wc"), "rest", F.posexplode("rest").alias("pos", "e")).select(
         *groups,
-        F.concat("itemset", F.array(F.col("e.v"))).alias("itemset"),
+        F.col("itemset").alias("prefix"),
+        F.col("e.v").alias("v"),
         F.col("wc").alias("w"),
         F.lit(1).alias("c"),
         F.col("e.m").alias("m"),
-        F.slice("rest", F.col("pos") + 2, F.greatest(F.size("rest") - F.col("pos") - 1, F.lit(0))).alias("rest"),
+        "pos",
+        "rest",
     )
     if occurrence:
         repeat = state.where(F.col("c") < F.col("m")).select(
             *groups,
-            F.concat("itemset", F.array(F.element_at("itemset", -1))).alias("itemset"),
+            F.col("itemset").alias("prefix"),
+            F.element_at("itemset", -1).alias("v"),
             "w",
             (F.col("c") + 1).alias("c"),
             "m",
+            F.lit(-1).alias("pos"),
             "rest",
         )
         fresh = fresh.unionByName(repeat)
