@@ -97,6 +97,18 @@ def frequent_itemsets(
 
     for k in range(2, max_size + 1):
         candidates = _extend(state, groups, occurrence)
+        if k >= 3:
+            # Every pair inside a kept itemset is kept, so an extension whose new value
+            # does not form a kept pair with the prefix's last value can be dropped
+            # before counting; the kept pairs are few and joined map-side.
+            pairs = broadcast_if_small(
+                levels[1].select(*groups, F.col("itemset")[0].alias("_last"), F.col("itemset")[1].alias("v"))
+            )
+            candidates = (
+                candidates.withColumn("_last", F.element_at("prefix", -1))
+                .join(pairs, [*groups, "_last", "v"], "left_semi")
+                .drop("_last")
+            )
         counts = candidates.groupBy(*groups, "prefix", "v").agg(F.sum("contribution").alias("support"))
         counts = counts.where(F.col("support") >= level_threshold(min_support, support_step, k)).select(
             *groups, F.concat("prefix", F.array("v")).alias("itemset"), "support"
