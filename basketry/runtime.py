@@ -15,9 +15,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest number of rows a side may hold before we hint a broadcast of it.  Sides above
-# the bound go through a shuffle join instead.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Largest number of rows a side may hold before we hint a broadcast of it.  The sides
+# hinted are itemset levels, anchors and item lists: a few short arrays per row, so the
+# bound keeps a broadcast relation to tens of megabytes.  Larger sides are shuffled.
+DEFAULT_BROADCAST_ROWS = 500_000
 
 _OUTPUT_CONF = "basketry.output.dir"
 
