@@ -33,15 +33,31 @@ def strip_prefix(value: Column, prefix: str) -> Column:
     return F.when(value.startswith(prefix), F.substring(value, len(prefix) + 1, 1 << 30)).otherwise(value)
 
 
+# Separator for joining labels on the fast path; labels holding it take the slow path.
+_SEP = "\u0001"
+
+
 def numbers_from_labels(labels: Column, prefix: str, distinct: bool = True) -> Column:
-    """Map labels such as ``f-12`` to sorted integers ``12``; unreadable labels are dropped."""
-    nums = F.transform(labels, lambda x: strip_prefix(x, prefix).try_cast("bigint"))
-    nums = F.filter(nums, lambda x: x.isNotNull())
+    """Map labels such as ``f-12`` to sorted integers ``12``; unreadable labels are dropped.
+
+    When every label is ``prefix`` plus digits (checked with one regex on the joined
+    labels), the conversion is a native array cast; otherwise each label is converted on
+    its own.
+    """
+    joined = F.array_join(labels, _SEP)
+    well_formed = joined.rlike(f"^({_re(prefix)}[0-9]++({_SEP}{_re(prefix)}[0-9]++)*+)?\\z")
+    fast = F.array_compact(F.split(F.regexp_replace(joined, _re(prefix), ""), _SEP, -1).try_cast("array<bigint>"))
+    slow = F.filter(F.transform(labels, lambda x: strip_prefix(x, prefix).try_cast("bigint")), lambda x: x.isNotNull())
+    nums = F.when(well_formed, fast).otherwise(slow)
     if distinct:
         nums = F.array_distinct(nums)
     return F.sort_array(nums)
 
 
+def _re(literal: str) -> str:
+    return _regex_literal(literal)
+
+
 def label_list(numbers: Column, prefix: str) -> Column:
     """Turn sorted integers into text labels ``prefix + n``, keeping their numeric order."""
     return F.transform(numbers, lambda x: F.concat(F.lit(prefix), x.cast("string")))
