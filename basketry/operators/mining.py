@@ -169,11 +169,13 @@ def _spread(df: DataFrame, cols: list[str]) -> DataFrame:
 
     A state table is small next to what the following level expands it into, so sizing
     its files by its own bytes (as adaptive coalescing would) would leave that expansion
-    to a handful of tasks.  A fixed partition count keeps one file per partition and one
-    expansion task per file; hashing on the state spreads a long basket's states.
+    to a handful of tasks.  A fixed partition count (the shuffle partitions, at most four
+    per core of the cluster) keeps one file per partition and one expansion task per
+    file; hashing on the state spreads a long basket's states.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, *cols)
+    spark = df.sparkSession
+    n = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+    return df.repartition(max(n, 1), *cols)
 
 
 def _initial_state(bags: DataFrame, groups: list[str]) -> DataFrame:
