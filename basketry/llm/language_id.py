@@ -84,8 +84,8 @@ def identify(docs: DataFrame, profiles: dict[str, np.ndarray], text: str = "text
              lang_column: str = "lang_pred", score_column: str = "score") -> DataFrame:
     """Add the closest language and its cosine, from 0 to 1, to every row.
 
-    A text that is null or has no letter gets ``und`` and 0, as do all texts if no
-    language has been learned.
+    A text that is null or has no letter gets ``und`` and 0.  If no language has been
+    learned, the other texts get null and 0.
     """
     send_code(docs.sparkSession)
     names, matrix = list(profiles), np.array(list(profiles.values())).reshape(len(profiles), DIMENSIONS)
@@ -94,9 +94,9 @@ def identify(docs: DataFrame, profiles: dict[str, np.ndarray], text: str = "text
     def closest(texts: pd.Series) -> pd.DataFrame:
         out = []
         for t in texts:
-            v = text_vector(t) if names else None
-            if v is None:
-                out.append(("und", 0.0))
+            v = text_vector(t)
+            if v is None or not names:
+                out.append(("und" if v is None else None, 0.0))
                 continue
             cosines = matrix @ v / max(np.linalg.norm(v), 1e-9)
             best = int(cosines.argmax())
