@@ -24,7 +24,7 @@ TRAIN_ROWS = 20_000
 _SLOTS = 4096
 _letters = np.random.default_rng(7).choice(np.array([-1, 1], np.int8), (_SLOTS, DIMENSIONS))
 _PLACES = [_letters, np.roll(_letters, 1, axis=1), np.roll(_letters, 2, axis=1)]
-_WINDOW = 1 << 20
+_WINDOW = 1 << 18
 
 
 def letters(text: str) -> np.ndarray:
@@ -46,10 +46,10 @@ def text_vector(text: str | None) -> np.ndarray | None:
     for at in range(0, len(slots) - 2, _WINDOW):
         s = slots[at:at + _WINDOW + 2]
         runs, counts = np.unique((s[:-2] * _SLOTS + s[1:-1]) * _SLOTS + s[2:], return_counts=True)
-        for k in range(0, len(runs), 8192):
-            r = runs[k:k + 8192]
+        for k in range(0, len(runs), 2048):
+            r = runs[k:k + 2048]
             vectors = _PLACES[2][r // _SLOTS**2] * _PLACES[1][r // _SLOTS % _SLOTS] * _PLACES[0][r % _SLOTS]
-            total += counts[k:k + 8192].astype(np.float32) @ vectors.astype(np.float32)
+            total += counts[k:k + 2048].astype(np.float32) @ vectors.astype(np.float32)
     return total
 
 

@@ -29,10 +29,10 @@ _SPACE, _SPACE_SIGN = 0x20, 0x2581
 _SIGN_IN_TEXT = 0x110000
 """Stands for a space sign that the text itself holds, so that no piece matches it."""
 _WORD = re.compile(r" *[^ \n]+| +|\n+")
-_KEPT_WORDS = 500_000
-_TOGETHER = 8_000_000
+_KEPT_WORDS = 150_000
+_TOGETHER = 2_000_000
 """About so many characters of texts are encoded at once, since their new words are split together."""
-_CELLS = 1 << 21
+_CELLS = 1 << 20
 _FILTER = 1 << 20
 
 
@@ -160,6 +160,8 @@ class Codec:
 
 def batch_ends(texts: pa.Array) -> list[int]:
     """Where to cut a batch into runs of about ``_TOGETHER`` bytes of text."""
+    if not len(texts):
+        return []
     size = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False)) // _TOGETHER
     return [*(np.flatnonzero(np.diff(size)) + 1).tolist(), len(texts)]
 
@@ -170,14 +172,14 @@ def encode(docs: DataFrame, codec: Codec, text: str = "text", ids: str = "token_
 
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
-        out: list[np.ndarray | None] = []
-        row = 0
+        found, ends, row = bytearray(), [0], 0
         for end in batch_ends(texts):
-            out += codec.encode(texts[row:end].to_pylist())
+            for ids in codec.encode(texts[row:end].to_pylist()):
+                found += b"" if ids is None else ids.data
+                ends.append(len(found) // 4)
             row = end
-        ends = np.cumsum([0, *(0 if i is None else len(i) for i in out)]).astype(np.int32)
-        values = np.concatenate([i for i in out if i is not None] or [np.zeros(0, np.int32)])
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(values, pa.int32()), mask=texts.is_null())
+        values = pa.array(np.frombuffer(found, np.int32))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values, mask=texts.is_null())
 
     # Spark repeats a deterministic function for each column that builds on its result.
     return docs.withColumn(ids, encoded.asNondeterministic()(F.col(text)))

@@ -13,7 +13,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 1 << 20
 """Texts are worked on in slices of about this size, so memory does not follow the batch size."""
 
 U64 = np.uint64
@@ -102,7 +102,7 @@ def words(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray = SPACED,
     starts, ends = cuts[:-1], cuts[1:]
     full = kind[starts] != 0 if len(starts) else np.zeros(0, bool)
     starts, ends = starts[full], ends[full]
-    up, down = _powers(max(21, int(len(data)).bit_length()))
+    up, down = _powers(max(20, int(len(data)).bit_length()))
     total = np.zeros(len(data) + 1, U64)
     np.cumsum(_byte_values()[fold[data]] * up[:len(data)], out=total[1:])
     return mix((total[ends] - total[starts]) * down[starts]), np.searchsorted(starts, offsets)
