@@ -111,7 +111,7 @@ def _linked(pairs: DataFrame, similarity: float) -> DataFrame:
                 steps = 4000 / max(1.0, half)
                 place = [np.ascontiguousarray(np.clip(np.rint(v @ _lines(size)[:, 1:] * steps), -16000, 16000).astype(np.int16).T) for v in x]
                 window = int(np.ceil(half * steps)) + 1
-                found = []
+                found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
                 for i in range(0, len(x[0]), _ROWS):
                     j = i if same else 0
                     hits = np.zeros((min(_ROWS, len(x[0]) - i), len(x[1]) - j), np.uint8)
