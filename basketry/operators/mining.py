@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.lists import binomial
-from basketry.runtime import Scratch, broadcast_if_small
+from basketry.runtime import Scratch
 
 ITEMSET_COLUMNS = ["k", "itemset", "support"]
 
@@ -101,7 +101,7 @@ def frequent_itemsets(
             # Every pair inside a kept itemset is kept, so an extension whose new value
             # does not form a kept pair with the prefix's last value can be dropped
             # before counting; the kept pairs are few and joined map-side.
-            pairs = broadcast_if_small(
+            pairs = (
                 levels[1].select(*groups, F.col("itemset")[0].alias("_last"), F.col("itemset")[1].alias("v"))
             )
             candidates = (
@@ -121,7 +121,7 @@ def frequent_itemsets(
         levels.append(level)
         if k == max_size:
             break
-        kept_sets = broadcast_if_small(
+        kept_sets = (
             level.select(*groups, F.slice("itemset", 1, k - 1).alias("prefix"), F.element_at("itemset", -1).alias("v"))
         )
         survivors = candidates.join(kept_sets, groups + ["prefix", "v"], "left_semi").select(
@@ -154,7 +154,7 @@ def _trim_bags(bags: DataFrame, level1: DataFrame, groups: list[str], scratch: S
     """Drop items that failed level 1 from every bag, then regroup identical bags."""
     if not trim:
         return bags
-    items = broadcast_if_small(level1.select(*groups, F.col("itemset")[0].alias("v")))
+    items = level1.select(*groups, F.col("itemset")[0].alias("v"))
     exploded = bags.select(*groups, "bag", "w", F.explode("bag").alias("e")).select(
         *groups, "bag", "w", F.col("e.v").alias("v"), F.col("e.m").alias("m")
     )
@@ -169,13 +169,10 @@ def _spread(df: DataFrame, cols: list[str]) -> DataFrame:
 
     A state table is small next to what the following level expands it into, so sizing
     its files by its own bytes (as adaptive coalescing would) would leave that expansion
-    to a handful of tasks.  A fixed partition count (the shuffle partitions, at most four
-    per core of the cluster) keeps one file per partition and one expansion task per
-    file; hashing on the state spreads a long basket's states.
+    to a handful of tasks.  All shuffle partitions are used instead, with one file and one
+    expansion task each; hashing on the state spreads a long basket's states.
     """
-    spark = df.sparkSession
-    n = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
-    return df.repartition(max(n, 1), *cols)
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *cols)
 
 
 def _initial_state(bags: DataFrame, groups: list[str]) -> DataFrame:
@@ -237,7 +234,7 @@ def _prune(counts: DataFrame, previous: DataFrame, groups: list[str], k: int) ->
     subsets = counts.select(
         *groups, "itemset", "support", drop_one_subsets("itemset", k, include_last=False).alias("subs")
     ).select(*groups, "itemset", "support", F.size("subs").alias("needed"), F.explode("subs").alias("sub"))
-    prev = broadcast_if_small(previous.select(*groups, F.col("itemset").alias("sub")))
+    prev = previous.select(*groups, F.col("itemset").alias("sub"))
     hits = subsets.join(prev, groups + ["sub"], "left_semi")
     return (
         hits.groupBy(*groups, "itemset", "support", "needed")

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from basketry.functions.lists import label_list, strip_prefix
 from basketry.operators.validate import product_tokens
-from basketry.runtime import broadcast_if_small
 
 
 def purchase_history(sessions: DataFrame, event_type: str = "SALE") -> DataFrame:
@@ -73,7 +72,7 @@ def match_rules(history: DataFrame, rules: DataFrame) -> DataFrame:
         .groupBy("antecedent", "itemset")
         .agg(F.min(F.struct("holders", "label"))["label"].alias("label"))
     )
-    joined = held.join(broadcast_if_small(anchors), "label")
+    joined = held.join(anchors, "label")
     return joined.where(F.forall("antecedent", lambda a: F.array_contains(F.col("items"), a))).select(
         "user_id", "antecedent", "itemset", "items"
     )

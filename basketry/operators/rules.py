@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.operators.mining import drop_one_subsets
-from basketry.runtime import broadcast_if_small
 
 RULE_COLUMNS = ["k", "antecedent", "itemset", "confidence"]
 
@@ -57,7 +56,7 @@ def association_rules(
             F.col("support").alias("itemset_support"),
             F.explode(_drop_one(F.col("itemset"))).alias("antecedent"),
         )
-        joined = exploded.join(broadcast_if_small(antecedents), groups + ["k", "antecedent"])
+        joined = exploded.join(antecedents, groups + ["k", "antecedent"])
     elif pairing == "containment":
         exploded = big.select(
             *groups,
@@ -67,7 +66,7 @@ def association_rules(
             F.explode(F.array_distinct("itemset")).alias("anchor"),
         )
         keyed = antecedents.withColumn("anchor", F.col("antecedent")[0])
-        joined = exploded.join(broadcast_if_small(keyed), groups + ["k", "anchor"]).where(
+        joined = exploded.join(keyed, groups + ["k", "anchor"]).where(
             F.forall("antecedent", lambda a: F.array_contains(F.col("itemset"), a))
         )
     else:

@@ -45,7 +45,10 @@ def render_rule_lines(
     itemsets = family_itemsets(spark, data_dir, ctx, min_support, max_size, support_step)
     lines = association_rules(itemsets).select("k", rule_line().alias("line"))
     write_text_lines(lines, "line", ctx.path("lines"), partition_by="k")
-    return spark.read.schema("line string, k int").text(ctx.path("lines")).select("k", "line")
+    written = spark.read.text(ctx.path("lines"))
+    if "k" not in written.columns:  # no rule, so no folder for any size
+        return spark.createDataFrame([], "k int, line string")
+    return written.select("k", F.col("value").alias("line"))
 
 
 def mixed_sessions_report(spark: SparkSession, data_dir: str) -> DataFrame:

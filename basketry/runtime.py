@@ -13,12 +13,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest number of rows a side may hold before we hint a broadcast of it.  The sides
-# hinted are itemset levels, anchors and item lists: a few short arrays per row, so the
-# bound keeps a broadcast relation to tens of megabytes.  Larger sides are shuffled.
-DEFAULT_BROADCAST_ROWS = 500_000
 
 _OUTPUT_CONF = "basketry.output.dir"
 
@@ -91,14 +85,3 @@ def write_text_lines(df: DataFrame, column: str, path: str, partition_by: str |
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.text(path)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast of a materialized side only when its row count is within the bound.
-
-    Counting a table read from Parquet only touches file footers, so the check is cheap
-    for the written intermediates it is meant for.
-    """
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df

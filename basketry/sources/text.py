@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from basketry.functions.lists import render_double, render_int_list, split_tokens
 from basketry.operators.validate import parse_rule_lines
 
-RULE_TEXT_SCHEMA = "antecedent string, itemset string, confidence string, k int"
-
 
 def read_shop_events_text(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Tab-separated log lines ``day, user, session, products, type``; others set aside."""
@@ -47,28 +45,30 @@ def read_catalog_text(spark: SparkSession, path: str) -> tuple[DataFrame, DataFr
     return rows, fields.where(~ok).select("value")
 
 
+# Values are written and read exactly as they are: nothing is quoted, trimmed or replaced.
+_AS_IS = {"quote": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "emptyValue": ""}
+
+
 def write_sessions_csv(sessions: DataFrame, path: str) -> None:
     """Sessions as ``day,user,session,f-1;f-2,type`` lines, replacing earlier output."""
     sessions.select("day", "user_id", "session_id", F.array_join("items", ";").alias("items"), "event_type").write.mode(
         "overwrite"
-    ).option("quote", "").csv(path)
+    ).options(**_AS_IS).csv(path)
 
 
 def read_sessions_csv(spark: SparkSession, path: str) -> DataFrame:
-    raw = spark.read.schema("day string, user_id string, session_id string, items string, event_type string").option(
-        "mode", "FAILFAST"
-    ).csv(path)
-    return raw.select("day", "user_id", "session_id", split_tokens(F.col("items"), ";").alias("items"), "event_type")
+    raw = spark.read.schema("day string, user_id string, session_id string, items string, event_type string").options(mode="FAILFAST", **_AS_IS).csv(path)
+    return raw.select("day", "user_id", "session_id", split_tokens(F.coalesce("items", F.lit("")), ";").alias("items"), "event_type")
 
 
 def write_history_csv(history: DataFrame, path: str) -> None:
     """Histories as ``user,item item`` lines."""
-    history.select("user_id", F.array_join("items", " ").alias("items")).write.mode("overwrite").option("quote", "").csv(path)
+    history.select("user_id", F.array_join("items", " ").alias("items")).write.mode("overwrite").options(**_AS_IS).csv(path)
 
 
 def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
-    raw = spark.read.schema("user_id string, items string").option("mode", "FAILFAST").csv(path)
-    return raw.select("user_id", split_tokens(F.col("items"), " ").alias("items"))
+    raw = spark.read.schema("user_id string, items string").options(mode="FAILFAST", **_AS_IS).csv(path)
+    return raw.select("user_id", split_tokens(F.coalesce("items", F.lit("")), " ").alias("items"))
 
 
 def write_rules_text(rules: DataFrame, path: str) -> None:
@@ -80,9 +80,13 @@ def write_rules_text(rules: DataFrame, path: str) -> None:
 
 
 def read_rules_text(spark: SparkSession, path: str, rule_set: str = "rules") -> tuple[DataFrame, DataFrame]:
-    """Rule lines from a folder of ``k=<n>`` subfolders, parsed and checked as stored rules."""
-    raw = spark.read.schema(RULE_TEXT_SCHEMA).option("sep", ";").option("quote", "").csv(path)
-    lines = raw.select(F.lit(rule_set).alias("rule_set"), "k", "antecedent", "itemset", "confidence")
+    """Rule lines from a folder of ``k=<n>`` subfolders, parsed and checked as stored rules.
+
+    A line that has not exactly three fields gets no confidence, and so is set aside.
+    """
+    fields = spark.read.schema("value string, k int").text(path).select("k", F.split("value", ";", -1).alias("f"))
+    lines = fields.select(F.lit(rule_set).alias("rule_set"), "k", F.col("f")[0].alias("antecedent"), F.get("f", F.lit(1)).alias("itemset"),
+                          F.when(F.size("f") == 3, F.get("f", F.lit(2))).alias("confidence"))
     return parse_rule_lines(lines)
 
 

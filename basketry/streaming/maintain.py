@@ -24,6 +24,8 @@ Per batch:
 
 from __future__ import annotations
 
+from threading import Event
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,7 +35,14 @@ from basketry.operators.reports import with_lateness
 from basketry.operators.validate import parse_shop_log
 from basketry.runtime import Scratch
 from basketry.sources.tables import SHOP_LOG_SCHEMA
-from basketry.streaming.state import STATE_SCHEMA, VersionedTable, merge_states, session_partials, sessions_from_state
+from basketry.streaming.state import (
+    STATE_SCHEMA,
+    VersionedTable,
+    merge_states,
+    read_if_present,
+    session_partials,
+    sessions_from_state,
+)
 
 PURCHASES_SCHEMA = "user_id string, item string, sessions bigint"
 HISTORY_SCHEMA = "user_id string, items array<string>"
@@ -118,16 +127,13 @@ class LogMaintainer:
         return self._side_rows("late")
 
     def _side_rows(self, name: str) -> DataFrame:
-        try:
-            return self.spark.read.schema(SHOP_LOG_SCHEMA).parquet(f"{self.root}/{name}/batch=*")
-        except Exception:
-            return self.spark.createDataFrame([], SHOP_LOG_SCHEMA)
+        return read_if_present(self.spark, f"{self.root}/{name}/batch=*", SHOP_LOG_SCHEMA)
 
     # -- applying a batch
 
-    def apply(self, rows: DataFrame, batch_id: int) -> None:
-        """Merge one batch of raw log rows into every maintained table (idempotent per id)."""
-        if self.state.done(batch_id):
+    def apply(self, rows: DataFrame, batch_id: int, source: str = "") -> None:
+        """Merge one batch of raw log rows into every maintained table (idempotent per source and id)."""
+        if self.state.done(batch_id, source):
             return
         scratch = Scratch(self.spark, f"batch-{batch_id}")
         rows = rows.select(*SHOP_LOG_SCHEMA.fieldNames())
@@ -135,11 +141,11 @@ class LogMaintainer:
             flagged = with_lateness(rows, self.lateness)
             flagged = scratch.materialize(flagged, "flagged")
             flagged.where("late").select(*SHOP_LOG_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
-                f"{self.root}/late/batch={batch_id}"
+                f"{self.root}/late/batch={source}{batch_id}"
             )
             rows = flagged.where(~F.col("late")).select(*SHOP_LOG_SCHEMA.fieldNames())
         valid, quarantine = parse_shop_log(rows)
-        quarantine.write.mode("overwrite").parquet(f"{self.root}/quarantine/batch={batch_id}")
+        quarantine.write.mode("overwrite").parquet(f"{self.root}/quarantine/batch={source}{batch_id}")
 
         partials = scratch.materialize(session_partials(valid, self.catalog), "partials")
         old_state = self.state.current()
@@ -150,7 +156,7 @@ class LogMaintainer:
 
         if "purchases" in self.tables:
             delta = _contributions(old_touched, -1).unionByName(_contributions(new_touched, 1))
-            purchases = self._commit("purchases", _apply_counts(self.table("purchases"), delta, ["user_id", "item"]), batch_id)
+            purchases = self._commit("purchases", _apply_counts(self.table("purchases"), delta, ["user_id", "item"]), batch_id, source)
             affected = scratch.materialize(delta.select("user_id").distinct(), "affected-users")
             if "history" in self.tables:
                 rebuilt = (
@@ -160,21 +166,21 @@ class LogMaintainer:
                 )
                 rebuilt = scratch.materialize(rebuilt, "rebuilt-history")
                 kept = self.table("history").join(affected, "user_id", "left_anti")
-                self._commit("history", kept.unionByName(rebuilt), batch_id)
+                self._commit("history", kept.unionByName(rebuilt), batch_id, source)
                 if "recommendations" in self.tables:
                     fresh = recommend(rebuilt, self.rules, self.exclude_purchased)
                     kept_recs = self.table("recommendations").join(affected, "user_id", "left_anti")
-                    self._commit("recommendations", kept_recs.unionByName(fresh), batch_id)
+                    self._commit("recommendations", kept_recs.unionByName(fresh), batch_id, source)
         if "support" in self.tables:
             delta = _support_contributions(old_touched, -1).unionByName(_support_contributions(new_touched, 1))
-            self._commit("support", _apply_counts(self.table("support"), delta, ["itemset"]), batch_id)
-        self.state.publish(batch_id)
+            self._commit("support", _apply_counts(self.table("support"), delta, ["itemset"]), batch_id, source)
+        self.state.publish(batch_id, source)
 
-    def _commit(self, name: str, df: DataFrame, batch_id: int) -> DataFrame:
+    def _commit(self, name: str, df: DataFrame, batch_id: int, source: str) -> DataFrame:
         store = self.stores[name]
-        if store.done(batch_id):
+        if store.done(batch_id, source):
             return store.current()
-        return store.commit(df, batch_id)
+        return store.commit(df, batch_id, source)
 
 
 def run_log_stream(
@@ -195,12 +201,20 @@ def run_log_stream(
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(source_glob)
     )
+    started = Event()
+
+    def apply(df: DataFrame, batch_id: int) -> None:
+        started.wait()
+        # The query's id lives in its checkpoint; with a new checkpoint, batch ids start at 0 again.
+        maintainer.apply(df, batch_id, f"{query.id}-")
+
     query = (
-        stream.writeStream.foreachBatch(lambda df, batch_id: maintainer.apply(df, batch_id))
+        stream.writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
+    started.set()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

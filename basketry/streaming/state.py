@@ -15,6 +15,7 @@ current, and writing a version again (after a restart) is harmless.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,7 +40,7 @@ STATE_SCHEMA = T.StructType(
     ]
 )
 
-_LOG_SCHEMA = "version bigint, batch_id bigint"
+_LOG_SCHEMA = "version bigint, batch_id bigint, source string"
 
 
 def session_partials(valid: DataFrame, catalog_pairs: DataFrame) -> DataFrame:
@@ -76,6 +77,16 @@ def sessions_from_state(state: DataFrame) -> DataFrame:
     )
 
 
+def read_if_present(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """A Parquet folder, or no rows if it does not exist yet.  Any other failure to read it is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 class VersionedTable:
     """A table replaced as a whole by numbered versions, with an append-only commit log.
 
@@ -88,19 +99,16 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
-        self._head: tuple[int, int] | None = None
+        self._head: tuple[int, int, str] | None = None
         self._head_read = False
         self._staged: int | None = None
 
-    def last(self) -> tuple[int, int] | None:
-        """``(version, batch_id)`` of the last committed version, or None."""
+    def last(self) -> tuple[int, int, str] | None:
+        """``(version, batch_id, source)`` of the last committed version, or None."""
         if not self._head_read:
-            try:
-                log = self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.path}/_commits")
-                row = log.orderBy(F.col("version").desc()).limit(1).collect()
-            except Exception:
-                row = []
-            self._head = (int(row[0]["version"]), int(row[0]["batch_id"])) if row else None
+            log = read_if_present(self.spark, f"{self.path}/_commits", _LOG_SCHEMA)
+            row = log.orderBy(F.col("version").desc()).limit(1).collect()
+            self._head = (int(row[0]["version"]), int(row[0]["batch_id"]), row[0]["source"] or "") if row else None
             self._head_read = True
         return self._head
 
@@ -122,24 +130,27 @@ class VersionedTable:
         self._staged = version
         return self._read(version)
 
-    def publish(self, batch_id: int) -> None:
-        """Make the staged version current, recording the batch it holds."""
+    def publish(self, batch_id: int, source: str = "") -> None:
+        """Make the staged version current, recording the batch it holds and where that came from."""
         version = self._staged
         if version is None:
             raise RuntimeError("nothing staged")
-        self.spark.createDataFrame([(version, batch_id)], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
+        self.spark.createDataFrame([(version, batch_id, source)], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{self.path}/_commits"
         )
-        self._head = (version, batch_id)
+        self._head = (version, batch_id, source)
         self._staged = None
 
-    def commit(self, df: DataFrame, batch_id: int) -> DataFrame:
+    def commit(self, df: DataFrame, batch_id: int, source: str = "") -> DataFrame:
         """Stage and publish in one step."""
         written = self.stage(df)
-        self.publish(batch_id)
+        self.publish(batch_id, source)
         return written
 
-    def done(self, batch_id: int) -> bool:
-        """Whether a batch with this id, or a later one, is already committed."""
+    def done(self, batch_id: int, source: str = "") -> bool:
+        """Whether this batch of the source, or a later one, is already committed.
+
+        Another source counts its batches anew, so its ids say nothing about this one's.
+        """
         last = self.last()
-        return last is not None and last[1] >= batch_id
+        return last is not None and last[2] == source and last[1] >= batch_id

@@ -3,15 +3,18 @@
 import uuid
 from datetime import datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from basketry.operators import recommend as R
 from basketry.operators.sessions import family_sessions
 from basketry.operators.validate import parse_shop_log
 from basketry.plans.common import catalog_pairs
+from basketry.plans.reports import render_rule_lines
 from basketry.runtime import shared_dir
 from basketry.sources.tables import read_shop_log
 from basketry.streaming.maintain import LogMaintainer
+from basketry.streaming.state import VersionedTable
 from oracle import rows_of
 
 CUTS = [datetime(2026, 4, 1, tzinfo=timezone.utc), datetime(2026, 6, 1, tzinfo=timezone.utc)]
@@ -42,3 +45,21 @@ def test_batches_merge_to_the_full_build(spark, small_dir):
 
     resumed = LogMaintainer(spark, root, cat, tables=("history", "support"))
     assert resumed.state.done(3) and _sorted(resumed.sessions()) == before
+
+
+def test_a_new_source_counts_its_batches_anew(spark):
+    table = VersionedTable(spark, f"{shared_dir(spark)}/tests-{uuid.uuid4().hex[:8]}", "n bigint")
+    table.commit(spark.range(3).toDF("n"), 5, "first")
+    assert table.done(5, "first") and not table.done(0, "second")
+
+
+def test_an_unreadable_commit_log_is_no_empty_table(spark, tmp_path):
+    VersionedTable(spark, str(tmp_path), "n bigint").commit(spark.range(3).toDF("n"), 0)
+    for part in (tmp_path / "_commits").glob("part-*"):
+        part.write_bytes(b"made up for the test: not Parquet")
+    with pytest.raises(Exception, match="(?i)parquet|checksum"):
+        VersionedTable(spark, str(tmp_path), "n bigint").current()
+
+
+def test_rule_lines_without_rules_are_an_empty_table(spark, small_dir, tmp_path):
+    assert render_rule_lines(spark, small_dir, min_support=10**9, out_dir=str(tmp_path)).count() == 0

@@ -66,3 +66,18 @@ def test_log_and_catalog_text(spark):
         fh.write("p-5; f-12;size=XL;x\np-1;f-1\n")
     cat, bad = text.read_catalog_text(spark, f"{base}/catalog.txt")
     assert sorted(map(tuple, cat.collect())) == [("p-1", "f-1", None), ("p-5", "f-12", "size=XL;x")]
+
+
+def test_text_formats_keep_spaces_and_empty_lists(spark, tmp_path):
+    sessions = [("d-1", "u-1", "u-1_1", ["f-1", "f-2"], "SALE "), ("d-1", " u-2", "u-2_1", [], 'VI"EW')]
+    text.write_sessions_csv(spark.createDataFrame(sessions, "day string, user_id string, session_id string, items array<string>, event_type string"), str(tmp_path / "s"))
+    assert sorted(map(tuple, text.read_sessions_csv(spark, str(tmp_path / "s")).collect())) == sorted(sessions)
+    text.write_history_csv(spark.createDataFrame([("u-1", [])], "user_id string, items array<string>"), str(tmp_path / "h"))
+    assert text.read_history_csv(spark, str(tmp_path / "h")).first()["items"] == []
+
+
+def test_rule_lines_with_a_surplus_field_are_set_aside(spark, tmp_path):
+    (tmp_path / "k=2").mkdir()
+    (tmp_path / "k=2" / "part").write_text("[1];[1, 2];75.0\n[1];[1, 3];50.0;9\n")
+    rules, rejected = text.read_rules_text(spark, str(tmp_path))
+    assert (rules.count(), rejected.count()) == (1, 1)
