@@ -156,9 +156,16 @@ def score_quality(docs: DataFrame, labelled: DataFrame, text: str = "text", labe
     return docs.withColumn(score, scored(F.col(text)))
 
 
+def few_labels(labels: DataFrame, doc_id: str, most: int) -> DataFrame:
+    """About ``most`` different labels, drawn by a hash of the id, so that joining them needs no shuffle of texts."""
+    labels = labels.dropna().distinct()
+    share = min(1.0, most / max(1, labels.count()))
+    return F.broadcast(labels.where(F.pmod(F.xxhash64(doc_id), F.lit(1_000_000)) < int(share * 1_000_000)))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document; one in four is held out of the learning.  A score of 0.7 or more is good quality."""
     docs = tables.read(spark, data_dir, "documents").select("doc_id", "text").withColumn("held_out", tables.fold("doc_id", 4) == 2)
-    labels = tables.read(spark, data_dir, "labels").select("doc_id", "quality")
-    scored = score_quality(docs, docs.where("not held_out").join(labels, "doc_id"))
+    labels = tables.read(spark, data_dir, "labels").select("doc_id", "quality").where(tables.fold("doc_id", 4) != 2)
+    scored = score_quality(docs, docs.where("not held_out").join(few_labels(labels, "doc_id", TRAIN_ROWS), "doc_id"))
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
