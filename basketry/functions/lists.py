@@ -33,22 +33,20 @@ def strip_prefix(value: Column, prefix: str) -> Column:
     return F.when(value.startswith(prefix), F.substring(value, len(prefix) + 1, 1 << 30)).otherwise(value)
 
 
-# Separator for joining labels on the fast path; labels holding it take the slow path.
+# Separator for joining labels; no readable label holds it.
 _SEP = "\u0001"
 
 
 def numbers_from_labels(labels: Column, prefix: str, distinct: bool = True) -> Column:
-    """Map labels such as ``f-12`` to sorted integers ``12``; unreadable labels are dropped.
+    """Map labels such as ``f-12`` to sorted integers ``12``; any other label is an error.
 
-    When every label is ``prefix`` plus digits (checked with one regex on the joined
-    labels), the conversion is a native array cast; otherwise each label is converted on
-    its own.
+    One regex checks the joined labels, so the conversion is a native array cast.
     """
     joined = F.array_join(labels, _SEP)
     well_formed = joined.rlike(f"^({_re(prefix)}[0-9]++({_SEP}{_re(prefix)}[0-9]++)*+)?\\z")
-    fast = F.array_compact(F.split(F.regexp_replace(joined, _re(prefix), ""), _SEP, -1).try_cast("array<bigint>"))
-    slow = F.filter(F.transform(labels, lambda x: strip_prefix(x, prefix).try_cast("bigint")), lambda x: x.isNotNull())
-    nums = F.when(well_formed, fast).otherwise(slow)
+    read = F.array_compact(F.split(F.regexp_replace(joined, _re(prefix), ""), _SEP, -1).try_cast("array<bigint>"))
+    unreadable = F.raise_error(F.concat(F.lit(f"not labels of '{prefix}' and a number: "), F.array_join(labels, " ")))
+    nums = F.when(labels.isNull() | (well_formed & (F.size(read) == F.size(labels))), read).otherwise(unreadable)
     if distinct:
         nums = F.array_distinct(nums)
     return F.sort_array(nums)

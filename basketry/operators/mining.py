@@ -151,15 +151,19 @@ def _union(levels: list[DataFrame], cols: list[str]) -> DataFrame:
 
 
 def _trim_bags(bags: DataFrame, level1: DataFrame, groups: list[str], scratch: Scratch, trim: bool) -> DataFrame:
-    """Drop items that failed level 1 from every bag, then regroup identical bags."""
+    """Drop items that failed level 1 from every bag, then regroup identical bags.
+
+    Item rows carry a number for their bag, never the bag itself.
+    """
     if not trim:
         return bags
     items = level1.select(*groups, F.col("itemset")[0].alias("v"))
-    exploded = bags.select(*groups, "bag", "w", F.explode("bag").alias("e")).select(
-        *groups, "bag", "w", F.col("e.v").alias("v"), F.col("e.m").alias("m")
+    numbered = bags.select(*groups, "bag", "w", F.monotonically_increasing_id().alias("id"))
+    exploded = numbered.select(*groups, "id", "w", F.explode("bag").alias("e")).select(
+        *groups, "id", "w", F.col("e.v").alias("v"), F.col("e.m").alias("m")
     )
     kept = exploded.join(items, groups + ["v"], "left_semi")
-    rebuilt = kept.groupBy(*groups, "bag", "w").agg(F.sort_array(F.collect_list(F.struct("v", "m"))).alias("trimmed"))
+    rebuilt = kept.groupBy(*groups, "id", "w").agg(F.sort_array(F.collect_list(F.struct("v", "m"))).alias("trimmed"))
     regrouped = rebuilt.groupBy(*groups, F.col("trimmed").alias("bag")).agg(F.sum("w").alias("w"))
     return scratch.materialize(_spread(regrouped, [*groups, "bag"]), "trimmed-bags")
 

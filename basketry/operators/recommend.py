@@ -1,17 +1,16 @@
 """Purchase histories, rule matching and per-user recommendations.
 
 Matching is a containment join: a user matches a rule when every antecedent label is in
-the user's history.  A bare ``forall(array_contains)`` predicate would plan as a nested
-loop over users and rules, so each rule is given one *anchor* label, the antecedent label
-held by the fewest users, and users are exploded by their distinct labels and equi-joined
-on it; ``forall`` then checks the rest.  Each (user, rule) pair meets exactly once, and
-anchoring on the rarest label keeps the join output close to the true match count even
-when a few labels are held by almost every user.
+the user's history.  Each antecedent is first looked up by one *anchor*, its label held by
+the fewest users, which keeps the join output close to the true match count even when a
+few labels are held by almost every user.  Its other labels are then looked up as rows of
+(user, label).  No row carries a history, so an account with a very long one is spread
+over the shuffle like any other rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.lists import label_list, strip_prefix
@@ -61,44 +60,71 @@ def labelled_rules(rules: DataFrame, prefix: str = "f-", keep: tuple[str, ...] =
 def match_rules(history: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per user and rule whose whole antecedent is among the user's items.
 
-    ``history`` has ``user_id, items``; ``rules`` has label arrays ``antecedent,
-    itemset``.  Returns ``user_id, antecedent, itemset, items`` (the user's history).
+    ``history`` has ``user_id, items``; ``rules`` has the label array ``antecedent`` and
+    any other columns, which are returned with the user.
     """
-    held = history.select("user_id", "items", F.explode(F.array_distinct("items")).alias("label"))
+    held = history.select("user_id", F.explode(F.array_distinct("items")).alias("label"))
     holders = held.groupBy("label").agg(F.count(F.lit(1)).alias("holders"))
     anchors = (
-        rules.select("antecedent", "itemset", F.explode(F.array_distinct("antecedent")).alias("label"))
+        rules.select("antecedent").distinct()
+        .select("antecedent", F.explode(F.array_distinct("antecedent")).alias("label"))
         .join(holders, "label")
-        .groupBy("antecedent", "itemset")
+        .groupBy("antecedent")
         .agg(F.min(F.struct("holders", "label"))["label"].alias("label"))
     )
-    joined = held.join(anchors, "label")
-    return joined.where(F.forall("antecedent", lambda a: F.array_contains(F.col("items"), a))).select(
-        "user_id", "antecedent", "itemset", "items"
+    begun = held.join(anchors, "label").select(
+        "user_id", "antecedent", F.array_except("antecedent", F.array("label")).alias("others")
     )
+    complete = begun.where(F.size("others") == 0).select("user_id", "antecedent")
+    checked = (
+        begun.select("user_id", "antecedent", F.size("others").alias("needed"), F.explode("others").alias("label"))
+        .join(held, ["user_id", "label"], "left_semi")
+        .groupBy("user_id", "antecedent", "needed")
+        .agg(F.count(F.lit(1)).alias("found"))
+        .where("found = needed")
+        .select("user_id", "antecedent")
+    )
+    return complete.unionByName(checked).join(rules, "antecedent").select("user_id", *rules.columns)
 
 
-def collapse_matches(matches: DataFrame, exclude_purchased: bool = False) -> DataFrame:
+def collapse_matches(matches: DataFrame, purchased: DataFrame | None = None) -> DataFrame:
     """Per user, the distinct labels of all matched itemsets, sorted by code point.
 
-    With ``exclude_purchased`` the user's own items are removed, and a user left with
-    nothing keeps an empty list.  The union is a partial ``collect_set`` over exploded
-    labels, so a user with many matches is combined map-side.
+    With the histories given as ``purchased``, the user's own items are removed, and a user
+    left with nothing keeps an empty list.  The union is a partial ``collect_set`` over
+    exploded labels, so a user with many matches is combined map-side.
     """
-    labels = matches.select("user_id", F.explode("itemset").alias("label"), *(["items"] if exclude_purchased else []))
-    aggs = [F.collect_set("label").alias("recommended")]
-    if exclude_purchased:
-        aggs.append(F.first("items").alias("items"))
-    grouped = labels.groupBy("user_id").agg(*aggs)
-    items = F.sort_array("recommended")
-    if exclude_purchased:
-        items = F.sort_array(F.array_except("recommended", "items"))
-    return grouped.select("user_id", items.alias("items"))
+    labels = matches.select("user_id", F.explode("itemset").alias("label"))
+    found = labels.groupBy("user_id").agg(F.sort_array(F.collect_set("label")).alias("items"))
+    if purchased is None:
+        return found
+    own = purchased.select("user_id", F.col("items").alias("own"))
+    return found.join(own, "user_id").select("user_id", F.array_except("items", "own").alias("items"))
 
 
 def recommend(history: DataFrame, rules: DataFrame, exclude_purchased: bool = False) -> DataFrame:
-    """Recommendations from labelled rules and histories in one plan."""
-    return collapse_matches(match_rules(history, rules), exclude_purchased)
+    """Recommendations from labelled rules and histories in one plan.
+
+    Rules with the same antecedent reach the same users, so their labels are joined first.
+    """
+    merged = rules.select("antecedent", F.explode("itemset").alias("label")).groupBy("antecedent").agg(
+        F.collect_set("label").alias("itemset")
+    )
+    return collapse_matches(match_rules(history, merged), history if exclude_purchased else None)
+
+
+def ranked_recommendations(history: DataFrame, rules: DataFrame, n: int) -> DataFrame:
+    """Each user's ``n`` best labels not yet bought, by the highest confidence of a matched rule.
+
+    ``rules`` are labelled rules with their ``confidence``; equal scores are ordered by label.
+    """
+    best = rules.select("antecedent", "confidence", F.explode("itemset").alias("item")).groupBy("antecedent", "item").agg(
+        F.max("confidence").alias("score")
+    )
+    scored = match_rules(history, best).groupBy("user_id", "item").agg(F.max("score").alias("score"))
+    fresh = scored.join(history.select("user_id", F.explode("items").alias("item")), ["user_id", "item"], "left_anti")
+    order = Window.partitionBy("user_id").orderBy(F.desc("score"), "item")
+    return fresh.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n).select("user_id", "rank", "item", "score")
 
 
 def render_recommendation_line() -> F.Column:

@@ -44,7 +44,7 @@ def valid_log_flag(df: DataFrame) -> Column:
 def parse_shop_log(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split the raw log into parsed rows and quarantined rows.
 
-    Valid rows keep day, user, session, type and arrival time, and gain ``items``: the
+    Valid rows keep day, user, session, type and, if the log has it, arrival time, and gain ``items``: the
     product tokens in their original order with repeats.  The raw ``products`` text is
     kept as well, because event identity is defined on the text.  Quarantined rows keep
     exactly the input columns.
@@ -57,7 +57,7 @@ def parse_shop_log(log: DataFrame) -> tuple[DataFrame, DataFrame]:
         "products",
         product_tokens(F.col("products")).alias("items"),
         "event_type",
-        "arrived_at",
+        *[c for c in log.columns if c == "arrived_at"],
     )
     quarantine = flagged.where(~F.col("_valid")).select(*log.columns)
     return valid, quarantine
