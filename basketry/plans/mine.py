@@ -8,9 +8,11 @@ job's output folder, replacing earlier output, and read later steps from what th
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.functions.lists import numbers_from_labels
 from basketry.operators import baskets as B
 from basketry.operators import sessions as S
 from basketry.operators.mining import frequent_itemsets
@@ -24,6 +26,7 @@ from basketry.plans.common import (
     total_weight,
     valid_log,
 )
+from basketry.plans.compare import day_number
 from basketry.sources.tables import read_session_lines
 
 ITEMSET_COLUMNS = ["k", "itemset", "support"]
@@ -223,6 +226,46 @@ def rules_from_itemsets(
     return _write_rules(ctx, association_rules(itemsets).select(*RULE_COLUMNS))
 
 
+def mine_saved_sessions(
+    spark: SparkSession,
+    data_dir: str,
+    min_support: int | None = None,
+    max_size: int = DEFAULT_MAX_SIZE,
+    support_step: int = 0,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Family rules from an archived sessions file, without the raw log or the catalog."""
+    ctx = JobContext(spark, "mine_saved_sessions", out_dir)
+    bags = B.presence_bags(B.session_baskets(S.remerge_sessions(read_session_lines(spark, data_dir))))
+    itemsets = _mine(ctx, bags, min_support, max_size, support_step)
+    return _write_rules(ctx, association_rules(itemsets).select(*RULE_COLUMNS))
+
+
+def frequent_purchase_sequences(
+    spark: SparkSession, data_dir: str, min_support: int | None = None, max_items: int = DEFAULT_MAX_SIZE
+) -> DataFrame:
+    """Which families users buy after which others: frequent sequences of purchase days.
+
+    A user's sequence holds the distinct families of each day's sale sessions, in day order.
+    A pattern's sets must lie in later and later days, with any days between; ``users`` is
+    the number of users holding it.  Patterns have up to ``max_items`` families in all.
+    """
+    ctx = JobContext(spark, "frequent_purchase_sequences")
+    bought = _sessions(spark, data_dir, ctx).where("event_type = 'SALE'").select("user_id", day_number().alias("day"), F.explode("items").alias("item"))
+    days = bought.groupBy("user_id", "day").agg(F.collect_set("item").alias("items")).select(
+        "user_id", "day", numbers_from_labels(F.col("items"), "f-").alias("items")
+    )
+    steps = F.sort_array(F.collect_list(F.struct("day", "items")))["items"]
+    users = ctx.scratch.materialize(days.groupBy("user_id").agg(steps.alias("sequence")), "sequences")
+    n = users.count()
+    if n == 0:
+        return spark.createDataFrame([], "pattern array<array<bigint>>, users bigint")
+    # The share lies half a user below the threshold, so rounding up gives the threshold itself.
+    share = (support_count(n, min_support) - 0.5) / n
+    found = PrefixSpan(minSupport=share, maxPatternLength=max_items).findFrequentSequentialPatterns(users)
+    return found.select(F.transform("sequence", F.sort_array).alias("pattern"), F.col("freq").alias("users"))
+
+
 def confident_family_rules(
     spark: SparkSession,
     data_dir: str,

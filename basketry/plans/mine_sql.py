@@ -166,6 +166,12 @@ FAMILY_ITEMSETS_DECAY_SQL = _with(*_FAMILY, presence_itemsets_ctes(step=1)) + "\
 
 FAMILY_RULES_SQL = _with(*_FAMILY, presence_itemsets_ctes(), RULES_CTE) + "\nSELECT k, antecedent, itemset, confidence FROM rules"
 
+SAVED_SESSIONS_CTE = f"""
+sessions AS (SELECT * FROM ({REMERGE_SESSIONS_SQL}) WHERE len(items) > 0)"""
+
+SAVED_SESSION_RULES_SQL = _with(SAVED_SESSIONS_CTE, BASKETS_CTE, presence_itemsets_ctes(), RULES_CTE) + """
+SELECT k, antecedent, itemset, confidence FROM rules"""
+
 CONFIDENT_FAMILY_RULES_SQL = FAMILY_RULES_SQL + " WHERE confidence >= 50.0"
 
 RULES_WITH_SUPPORT_SQL = _with(*_FAMILY, presence_itemsets_ctes(), RULES_CTE) + """

@@ -19,7 +19,10 @@ from basketry.plans.common import (
     valid_log,
     valid_rules,
 )
+from basketry.operators.sessions import remerge_sessions
 from basketry.runtime import write_text_lines
+from basketry.sources.tables import read_session_lines
+from basketry.sources.text import read_history_csv, write_history_csv
 
 DEFAULT_RULE_SET = "full_run"
 # First day of the test period in the hold-out evaluation: about three quarters of the
@@ -105,6 +108,30 @@ def recommend_from_rules(
     return R.recommend(_history(spark, data_dir, ctx), rules, exclude_purchased)
 
 
+def recommend_from_saved_history(
+    spark: SparkSession,
+    data_dir: str,
+    rule_set: str = DEFAULT_RULE_SET,
+    min_confidence: float | None = None,
+    exclude_purchased: bool = False,
+    prefix: str = "f-",
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Save the histories of an archived sessions file as text, then recommend from that file."""
+    ctx = JobContext(spark, "recommend_from_saved_history", out_dir)
+    write_history_csv(R.purchase_history(remerge_sessions(read_session_lines(spark, data_dir))), ctx.path("history"))
+    history = read_history_csv(spark, ctx.path("history"))
+    rules = _stored_rules(spark, data_dir, rule_set, min_confidence, prefix)
+    return ctx.write(R.recommend(history, rules, exclude_purchased), "recommendations")
+
+
+def ranked_recommendations(spark: SparkSession, data_dir: str, rule_set: str = DEFAULT_RULE_SET, n: int = 10) -> DataFrame:
+    """Each user's ``n`` best families not yet bought, strongest rule first."""
+    ctx = JobContext(spark, "ranked_recommendations")
+    rules = R.labelled_rules(valid_rules(spark, data_dir, rule_set), keep=("confidence",))
+    return R.ranked_recommendations(_history(spark, data_dir, ctx), rules, n)
+
+
 def recommend_new_items(
     spark: SparkSession, data_dir: str, rule_set: str = DEFAULT_RULE_SET, min_confidence: float | None = None
 ) -> DataFrame:

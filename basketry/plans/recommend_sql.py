@@ -6,7 +6,7 @@ rule set ``full_run`` against ``recent_run``, family labels ``f-``.
 
 from __future__ import annotations
 
-from basketry.plans.mine_sql import CATALOG_CTE, VALID_LOG_CTE, _sessions_ctes, _with
+from basketry.plans.mine_sql import CATALOG_CTE, SAVED_SESSIONS_CTE, VALID_LOG_CTE, _sessions_ctes, _with
 
 VALID_RULES_CTE = r"""
 rl AS (
@@ -77,6 +77,21 @@ RECOMMENDATIONS_SQL = _with(*_BASE, _labelled(), MATCHES_CTE) + "\nSELECT user_i
 NEW_ITEM_RECOMMENDATIONS_SQL = _with(*_BASE, _labelled(), MATCHES_CTE) + """
 SELECT user_id, list_sort(list_filter(items, lambda x: NOT list_contains(owned, x))) AS items FROM recs"""
 
+SAVED_HISTORY_RECOMMENDATIONS_SQL = _with(SAVED_SESSIONS_CTE, VALID_RULES_CTE, HISTORY_CTE, _labelled(), MATCHES_CTE) + """
+SELECT user_id, items FROM recs"""
+
+RANKED_RECOMMENDATIONS_SQL = _with(*_BASE) + """,
+scored AS (
+  SELECT user_id, item, max(confidence) AS score
+  FROM (
+    SELECT h.user_id, h.items, r.confidence, 'f-' || unnest(r.itemset) AS item
+    FROM history h, (SELECT * FROM valid_rules WHERE rule_set = 'full_run') r
+    WHERE list_has_all(h.items, list_transform(r.antecedent, lambda x: 'f-' || x))
+  ) WHERE NOT list_contains(items, item) GROUP BY user_id, item
+),
+ranked AS (SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item) AS INT) AS rank, item, score FROM scored)
+SELECT user_id, rank, item, score FROM ranked WHERE rank <= 10"""
+
 RECOMMENDATION_LINES_SQL = _with(*_BASE, _labelled(), MATCHES_CTE) + """
 SELECT '(' || user_id || ',' || array_to_string(items, ' ') || ')' AS line FROM recs"""
 

@@ -17,9 +17,23 @@ from basketry.functions.lists import render_double, render_int_list, split_token
 from basketry.operators.validate import parse_rule_lines
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines as ``value``, exactly as written; only a newline ends a line."""
+    return spark.read.schema("value string").option("lineSep", "\n").text(path)
+
+
+def plain_line(sep: str, *cols: str) -> F.Column:
+    """Fields joined by ``sep`` as they are; a null ends the line, so later fields go unwritten."""
+    fields, going = [], F.lit(True)
+    for c in cols:
+        fields.append(F.when(going, F.col(c)))
+        going = going & F.col(c).isNotNull()
+    return F.concat_ws(sep, *fields)
+
+
 def read_shop_events_text(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Tab-separated log lines ``day, user, session, products, type``; others set aside."""
-    lines = spark.read.text(path)
+    lines = read_lines(spark, path)
     parts = F.split("value", "\t", -1)
     fields = lines.select("value", parts.alias("f"))
     ok = F.size("f") == 5
@@ -28,14 +42,18 @@ def read_shop_events_text(spark: SparkSession, path: str) -> tuple[DataFrame, Da
 
 
 def write_shop_events_text(events: DataFrame, path: str) -> None:
-    events.select(F.concat_ws("\t", "day", "user_id", "session_id", "products", "event_type").alias("value")).write.mode(
-        "overwrite"
-    ).text(path)
+    line = plain_line("\t", "day", "user_id", "session_id", "products", "event_type")
+    events.select(line.alias("value")).write.mode("overwrite").text(path)
+
+
+def write_catalog_text(catalog: DataFrame, path: str) -> None:
+    """Catalog rows as ``product;family;more`` lines."""
+    catalog.select(plain_line(";", "product_id", "family_id", "extra").alias("value")).write.mode("overwrite").text(path)
 
 
 def read_catalog_text(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """``product;family[;more]`` lines; the family loses every space, later fields are kept whole."""
-    fields = spark.read.text(path).select("value", F.split("value", ";", 3).alias("f"))
+    fields = read_lines(spark, path).select("value", F.split("value", ";", 3).alias("f"))
     ok = F.size("f") >= 2
     rows = fields.where(ok).select(
         F.col("f")[0].alias("product_id"),
