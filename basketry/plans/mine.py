@@ -263,7 +263,7 @@ def frequent_purchase_sequences(
     # The share lies half a user below the threshold, so rounding up gives the threshold itself.
     share = (support_count(n, min_support) - 0.5) / n
     found = PrefixSpan(minSupport=share, maxPatternLength=max_items).findFrequentSequentialPatterns(users)
-    return found.select(F.transform("sequence", F.sort_array).alias("pattern"), F.col("freq").alias("users"))
+    return found.select(F.transform("sequence", lambda s: F.sort_array(s)).alias("pattern"), F.col("freq").alias("users"))
 
 
 def confident_family_rules(
