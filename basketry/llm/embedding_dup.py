@@ -165,7 +165,9 @@ def linked_vectors(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "em
              .select("size", F.least("block_a", "block_b").alias("block_a"), F.greatest("block_a", "block_b").alias("block_b")).distinct())
     pairs = scratch.materialize(pairs, "pairs")
     side = lambda s: blocks.select(*(F.col(c).alias(f"{c}_{s}") for c in ("block", "keys", "copies", "vectors")))
-    both = pairs.join(side("a"), "block_a").join(side("b"), "block_b").repartition(max(1, pairs.count()), "block_a", "block_b")
+    # Partitioned for the second join and the comparison alike, so that the blocks are shuffled once.
+    parts = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    both = pairs.join(side("a"), "block_a").repartition(parts, "block_b").join(side("b"), "block_b")
     linked = scratch.materialize(_linked(both, similarity), "linked")
 
     found = connected_components(linked, "key", "other")
