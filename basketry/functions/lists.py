@@ -108,6 +108,21 @@ def render_double(value: Column) -> Column:
     return F.when(s.contains("E"), signed).otherwise(s)
 
 
+def drop_one_subsets(itemset: Column) -> Column:
+    """The distinct multisets obtained by dropping one element of a sorted array."""
+    n = F.size(itemset)
+    return F.array_distinct(
+        F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.concat(F.slice(itemset, 1, i), F.slice(itemset, i + 2, n)))
+    )
+
+
+def nonempty_subsets(values: Column) -> Column:
+    """All non-empty subsets of an array of distinct numbers, each in the array's order."""
+    none = F.array(F.array().cast("array<bigint>"))
+    subsets = F.aggregate(values, none, lambda acc, x: F.concat(acc, F.transform(acc, lambda s: F.concat(s, F.array(x)))))
+    return F.filter(subsets, lambda s: F.size(s) > 0)
+
+
 def binomial(n: str, k: str) -> Column:
     """Exact ``C(n, k)`` for ``k >= 1``, from SQL expressions ``n`` and ``k``.
 

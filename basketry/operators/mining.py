@@ -2,28 +2,21 @@
 
 Input is a table of weighted run-length bags (see ``basketry.operators.baskets``).  An
 itemset is a sorted multiset of item numbers; its support is the number of ways to pick
-its values from each basket, summed over baskets.  With every multiplicity one, that is
-the number of baskets holding all its items (presence counting); with repeats kept, it
-counts occurrences by position, ``prod C(m_basket(v), m_itemset(v))``.
+its values from each basket, summed over baskets: ``prod C(m_basket(v), m_itemset(v))``.
+With every multiplicity one, that is the number of baskets holding all its items.
 
 Level ``k`` keeps an itemset when its support reaches ``min_support - step * (k // 2)``
 and every itemset obtained by dropping one element was kept at level ``k - 1``.
 
-Plan per level:
-
-1. Extend only states whose itemset was kept at the previous level: a state is
-   ``(itemset, w, c, m, rest)``, where ``c`` copies of the last value were taken out of
-   ``m`` in the basket, ``w`` is the weight times the ways to pick the earlier values,
-   and ``rest`` the larger values still available.  An extension either takes one more
-   copy of the last value or ``posexplode``s ``rest``.
-2. Count by itemset with partial aggregation, and apply the level's threshold.
-3. Prune by semi-joining the drop-one subsets against the previous level.
-4. Write the level below the shared checkpoint folder, stop when it is empty, and keep
-   only states of kept itemsets, summed by identical state so hot baskets are spread
-   over the shuffle instead of staying in the task that exploded them.
-
-Items that fail level 1 are removed from every bag before level 2, which bounds the
-expansion of long baskets by the number of frequent items they hold.
+1. Items below the threshold are taken out of every bag, and bags that became equal are
+   merged and numbered.
+2. Each bag is expanded into its pairs of items, which are counted.  A long bag is expanded
+   in parts of ``PART_ITEMS`` first items, so its pairs are spread over many tasks.
+3. The pairs that were kept, one row per bag holding them, are the *links* of all later
+   levels: an itemset found in a bag grows by the links that start at its last value, an
+   equi-join on bag number and value.  No row carries a basket, and a value that forms no
+   kept pair with the last one is never tried.
+4. Every level is written below the shared checkpoint folder before the next one reads it.
 """
 
 from __future__ import annotations
@@ -31,10 +24,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketry.functions.lists import binomial
+from basketry.functions.lists import drop_one_subsets
 from basketry.runtime import Scratch
 
 ITEMSET_COLUMNS = ["k", "itemset", "support"]
+PART_ITEMS = 256
+PAIRS_PER_TASK = 5_000_000
 
 
 def level_threshold(min_support: int | Column, support_step: int, k: int) -> Column:
@@ -43,18 +38,6 @@ def level_threshold(min_support: int | Column, support_step: int, k: int) -> Col
     return base - F.lit(int(support_step) * (k // 2)).cast("bigint")
 
 
-def drop_one_subsets(itemset: str, k: int, include_last: bool = True) -> Column:
-    """The distinct multisets obtained by dropping one element of a sorted size-``k`` array."""
-    last = k - 1 if include_last else k - 2
-    col = F.col(itemset)
-    return F.array_distinct(
-        F.transform(
-            F.sequence(F.lit(0), F.lit(last)),
-            lambda i: F.concat(F.slice(col, 1, i), F.slice(col, i + 2, F.lit(k))),
-        )
-    )
-
-
 def frequent_itemsets(
     bags: DataFrame,
     min_support: int | Column,
@@ -62,187 +45,132 @@ def frequent_itemsets(
     support_step: int = 0,
     group_col: str | None = None,
     scratch: Scratch | None = None,
-    occurrence: bool = False,
 ) -> DataFrame:
     """Frequent itemsets of sizes 1 to ``max_size`` with their support.
 
     ``bags`` has columns ``bag`` and ``w`` (and ``group_col`` when given, in which case
     every group is mined independently in the same jobs, with ``min_support`` possibly a
-    column expression over the group).  ``occurrence`` must be set when any bag holds a
-    multiplicity above one.  Returns ``[group_col,] k, itemset, support``.
+    column expression over the group).  It is read more than once, so pass a written table.
+    Returns ``[group_col,] k, itemset, support``.
     """
-    spark = bags.sparkSession
-    scratch = scratch or Scratch(spark, "mining")
+    scratch = scratch or Scratch(bags.sparkSession, "mining")
     groups = [group_col] if group_col else []
-    out_cols = groups + ITEMSET_COLUMNS
-    if max_size < 1:
-        return _empty_levels(bags, groups)
-
-    singles = bags.select(*groups, "w", F.explode("bag").alias("e")).groupBy(*groups, F.col("e.v").alias("v")).agg(
+    singles = bags.select(*groups, "w", F.explode("bag").alias("e")).groupBy(*groups, F.array("e.v").alias("itemset")).agg(
         F.sum(F.col("w") * F.col("e.m")).alias("support")
     )
-    singles = scratch.materialize(
-        singles.withColumn("kept", F.col("support") >= level_threshold(min_support, support_step, 1)), "singles"
-    )
-    level = singles.where("kept").select(*groups, F.lit(1).alias("k"), F.array("v").alias("itemset"), "support")
-    levels = [level]
-    tally = singles.agg(F.count(F.lit(1)).alias("all"), F.count(F.when(F.col("kept"), F.lit(1))).alias("kept")).collect()[0]
-    if max_size < 2 or tally["kept"] == 0:
-        return _union(levels, out_cols)
-
-    bags = _trim_bags(bags, level, groups, scratch, trim=tally["kept"] < tally["all"])
-    if tally["kept"] == tally["all"]:
-        bags = scratch.materialize(_spread(bags, [*groups, "bag"]), "spread-bags")
-    state = _initial_state(bags, groups).where((F.size("rest") > 0) | (F.col("c") < F.col("m")))
-
-    for k in range(2, max_size + 1):
-        candidates = _extend(state, groups, occurrence)
-        if k >= 3:
-            # Every pair inside a kept itemset is kept, so an extension whose new value
-            # does not form a kept pair with the prefix's last value can be dropped
-            # before counting; the kept pairs are few and joined map-side.
-            pairs = (
-                levels[1].select(*groups, F.col("itemset")[0].alias("_last"), F.col("itemset")[1].alias("v"))
-            )
-            candidates = (
-                candidates.withColumn("_last", F.element_at("prefix", -1))
-                .join(pairs, [*groups, "_last", "v"], "left_semi")
-                .drop("_last")
-            )
-        counts = candidates.groupBy(*groups, "prefix", "v").agg(F.sum("contribution").alias("support"))
-        counts = counts.where(F.col("support") >= level_threshold(min_support, support_step, k)).select(
-            *groups, F.concat("prefix", F.array("v")).alias("itemset"), "support"
-        )
-        if k >= 3:
-            counts = _prune(counts, level, groups, k)
-        level = scratch.materialize(counts.select(*groups, F.lit(k).alias("k"), "itemset", "support"), f"level-{k}")
-        if level.count() == 0:
+    level = _kept_level(singles, min_support, support_step, groups, 1, scratch)
+    levels = level if max_size >= 1 else level.limit(0)
+    if max_size < 2 or level.isEmpty():
+        return levels
+
+    pairs = _item_pairs(_trimmed_bags(bags, level, groups, scratch), groups)
+    level = _kept_level(_support(pairs, groups), min_support, support_step, groups, 2, scratch)
+    levels = levels.unionByName(level)
+    if max_size < 3 or level.isEmpty():
+        return levels
+
+    found = scratch.materialize(_in_level(pairs, level, groups), "links")
+    links = found.select("id", F.col("prefix")[0].alias("last"), "v", F.col("m").alias("m_v"))
+    for k in range(3, max_size + 1):
+        candidates = _extend(found, links, groups)
+        supports = _support(candidates, groups).where(F.col("support") >= level_threshold(min_support, support_step, k))
+        level = _kept_level(_prune(supports, level, groups), min_support, support_step, groups, k, scratch)
+        if level.isEmpty():
             break
-        levels.append(level)
-        if k == max_size:
-            break
-        kept_sets = (
-            level.select(*groups, F.slice("itemset", 1, k - 1).alias("prefix"), F.element_at("itemset", -1).alias("v"))
-        )
-        survivors = candidates.join(kept_sets, groups + ["prefix", "v"], "left_semi").select(
-            *groups,
-            F.concat("prefix", F.array("v")).alias("itemset"),
-            "w",
-            "c",
-            "m",
-            F.slice("rest", F.col("pos") + 2, F.greatest(F.size("rest") - F.col("pos") - 1, F.lit(0))).alias("rest"),
-        ).where((F.size("rest") > 0) | (F.col("c") < F.col("m")))
-        merged = survivors.groupBy(*groups, "itemset", "c", "m", "rest").agg(F.sum("w").alias("w"))
-        state = scratch.materialize(_spread(merged, [*groups, "itemset", "rest"]), f"state-{k}")
-    return _union(levels, out_cols)
-
-
-def _empty_levels(bags: DataFrame, groups: list[str]) -> DataFrame:
-    return bags.select(
-        *groups, F.lit(1).alias("k"), F.array().cast("array<bigint>").alias("itemset"), F.lit(0).cast("bigint").alias("support")
-    ).limit(0)
-
-
-def _union(levels: list[DataFrame], cols: list[str]) -> DataFrame:
-    out = levels[0].select(*cols)
-    for lv in levels[1:]:
-        out = out.unionByName(lv.select(*cols))
-    return out
-
-
-def _trim_bags(bags: DataFrame, level1: DataFrame, groups: list[str], scratch: Scratch, trim: bool) -> DataFrame:
-    """Drop items that failed level 1 from every bag, then regroup identical bags.
+        levels = levels.unionByName(level)
+        if k < max_size:
+            found = scratch.materialize(_in_level(candidates, level, groups), f"found-{k}")
+    return levels
+
+
+def _kept_level(
+    supports: DataFrame, min_support: int | Column, step: int, groups: list[str], k: int, scratch: Scratch
+) -> DataFrame:
+    """The itemsets of one size that reach its threshold, written."""
+    kept = supports.where(F.col("support") >= level_threshold(min_support, step, k))
+    return scratch.materialize(kept.select(*groups, F.lit(k).alias("k"), "itemset", "support"), f"level-{k}")
+
+
+def _trimmed_bags(bags: DataFrame, singles: DataFrame, groups: list[str], scratch: Scratch) -> DataFrame:
+    """Bags of frequent items only, equal ones merged, each with a number; written.
 
     Item rows carry a number for their bag, never the bag itself.
     """
-    if not trim:
-        return bags
-    items = level1.select(*groups, F.col("itemset")[0].alias("v"))
-    numbered = bags.select(*groups, "bag", "w", F.monotonically_increasing_id().alias("id"))
-    exploded = numbered.select(*groups, "id", "w", F.explode("bag").alias("e")).select(
-        *groups, "id", "w", F.col("e.v").alias("v"), F.col("e.m").alias("m")
+    items = singles.select(*groups, F.col("itemset")[0].alias("v"))
+    exploded = bags.select(*groups, "bag", "w", F.monotonically_increasing_id().alias("id")).select(
+        *groups, "id", "w", F.inline("bag")
     )
-    kept = exploded.join(items, groups + ["v"], "left_semi")
-    rebuilt = kept.groupBy(*groups, "id", "w").agg(F.sort_array(F.collect_list(F.struct("v", "m"))).alias("trimmed"))
-    regrouped = rebuilt.groupBy(*groups, F.col("trimmed").alias("bag")).agg(F.sum("w").alias("w"))
-    return scratch.materialize(_spread(regrouped, [*groups, "bag"]), "trimmed-bags")
+    kept = exploded.join(items, [*groups, "v"], "left_semi")
+    rebuilt = kept.groupBy(*groups, "id", "w").agg(F.sort_array(F.collect_list(F.struct("v", "m"))).alias("bag"))
+    merged = rebuilt.groupBy(*groups, "bag").agg(F.sum("w").alias("w"))
+    paired = merged.where((F.size("bag") > 1) | (F.col("bag")[0]["m"] > 1))
+    return scratch.materialize(paired.withColumn("id", F.monotonically_increasing_id()), "trimmed-bags")
 
 
-def _spread(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Hash-spread rows over the configured shuffle partitions before they are written.
+def _item_pairs(bags: DataFrame, groups: list[str]) -> DataFrame:
+    """Every pair of items of every bag, as itemsets found in a bag.
 
-    A state table is small next to what the following level expands it into, so sizing
-    its files by its own bytes (as adaptive coalescing would) would leave that expansion
-    to a handful of tasks.  All shuffle partitions are used instead, with one file and one
-    expansion task each; hashing on the state spreads a long basket's states.
+    Such a row holds the itemset as ``prefix`` and last value ``v``, of which it takes ``c``
+    copies out of the bag's ``m``; ``ways`` is what the bag adds to its support: the bag's
+    weight times the ways to pick the values.  The number of tasks follows the number of pairs.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *cols)
+    n = F.size("bag").cast("bigint")
+    expected = bags.agg(F.sum(n * (n + 1) / 2)).collect()[0][0] or 0
+    tasks = max(int(bags.sparkSession.conf.get("spark.sql.shuffle.partitions")), int(expected / PAIRS_PER_TASK))
+    parts = F.sequence(F.lit(0), F.floor((n - 1) / PART_ITEMS) * PART_ITEMS, F.lit(PART_ITEMS))
+    spread = bags.withColumn("start", F.explode(parts)).repartition(tasks, "id", "start")
+    first = spread.select(*groups, "id", "w", "bag", "start", F.posexplode(F.slice("bag", F.col("start") + 1, PART_ITEMS)).alias("pos", "a"))
+    later = F.slice("bag", (F.col("start") + F.col("pos") + 1).cast("int"), F.size("bag"))
+    both = first.select(*groups, "id", "w", "a", F.explode(later).alias("b")).where("a.v < b.v or a.m > 1")
+    same = F.col("a.v") == F.col("b.v")
+    return both.select(
+        *groups,
+        "id",
+        F.array("a.v").alias("prefix"),
+        F.col("b.v").alias("v"),
+        F.when(same, F.expr("w * (a.m * (a.m - 1) div 2)")).otherwise(F.expr("w * a.m * b.m")).alias("ways"),
+        F.when(same, 2).otherwise(1).alias("c"),
+        F.col("b.m").alias("m"),
+    )
 
 
-def _initial_state(bags: DataFrame, groups: list[str]) -> DataFrame:
-    """Level-1 states: each bag value as a one-item prefix with the larger values after it."""
-    exploded = bags.select(*groups, "bag", "w", F.posexplode("bag").alias("pos", "e"))
-    return exploded.select(
+def _extend(found: DataFrame, links: DataFrame, groups: list[str]) -> DataFrame:
+    """Grow itemsets found in a bag by one value linked to their last one, or one more copy of it."""
+    begun = found.select(
+        *groups, "id", F.concat("prefix", F.array("v")).alias("prefix"), F.col("v").alias("last"), "ways", "c", "m"
+    )
+    same = F.col("last") == F.col("v")
+    return begun.join(links, ["id", "last"]).where(~same | (F.col("c") < F.col("m"))).select(
         *groups,
-        F.array(F.col("e.v")).alias("itemset"),
-        F.col("w"),
-        F.lit(1).alias("c"),
-        F.col("e.m").alias("m"),
-        F.slice("bag", F.col("pos") + 2, F.greatest(F.size("bag") - F.col("pos") - 1, F.lit(0))).alias("rest"),
+        "id",
+        "prefix",
+        "v",
+        # C(m, c + 1) = C(m, c) * (m - c) / (c + 1), a whole number.
+        F.when(same, F.expr("ways * (m - c) div (c + 1)")).otherwise(F.col("ways") * F.col("m_v")).alias("ways"),
+        F.when(same, F.col("c") + 1).otherwise(1).alias("c"),
+        F.col("m_v").alias("m"),
     )
 
 
-def _extend(state: DataFrame, groups: list[str], occurrence: bool) -> DataFrame:
-    """All one-item extensions of the states, each with its support contribution.
+def _support(found: DataFrame, groups: list[str]) -> DataFrame:
+    """The support of every itemset found in some bag."""
+    counts = found.groupBy(*groups, "prefix", "v").agg(F.sum("ways").alias("support"))
+    return counts.select(*groups, F.concat("prefix", F.array("v")).alias("itemset"), "support")
 
-    A candidate is kept as ``(prefix, v)`` with the position ``pos`` of ``v`` in the
-    state's ``rest``: counting groups on those columns without building a new array per
-    candidate, and the shorter ``rest`` is cut only for candidates that survive.  A
-    repeated last value is marked with ``pos = -1`` so its ``rest`` stays whole.
-    """
-    closed = F.col("w") * binomial("m", "c") if occurrence else F.col("w")
-    fresh = state.select(*groups, "itemset", closed.alias("wc"), "rest", F.posexplode("rest").alias("pos", "e")).select(
-        *groups,
-        F.col("itemset").alias("prefix"),
-        F.col("e.v").alias("v"),
-        F.col("wc").alias("w"),
-        F.lit(1).alias("c"),
-        F.col("e.m").alias("m"),
-        "pos",
-        "rest",
+
+def _in_level(found: DataFrame, level: DataFrame, groups: list[str]) -> DataFrame:
+    """Rows of ``found`` whose itemset was kept."""
+    kept = level.select(
+        *groups, F.slice("itemset", 1, F.col("k") - 1).alias("prefix"), F.element_at("itemset", -1).alias("v")
     )
-    if occurrence:
-        repeat = state.where(F.col("c") < F.col("m")).select(
-            *groups,
-            F.col("itemset").alias("prefix"),
-            F.element_at("itemset", -1).alias("v"),
-            "w",
-            (F.col("c") + 1).alias("c"),
-            "m",
-            F.lit(-1).alias("pos"),
-            "rest",
-        )
-        fresh = fresh.unionByName(repeat)
-        contribution = F.col("w") * binomial("m", "c")
-    else:
-        contribution = F.col("w")
-    return fresh.withColumn("contribution", contribution)
-
-
-def _prune(counts: DataFrame, previous: DataFrame, groups: list[str], k: int) -> DataFrame:
-    """Keep size-``k`` itemsets all of whose drop-one subsets were kept at level ``k - 1``.
-
-    The prefix (drop the last element) is kept by construction, so only the others are
-    checked: explode them, semi-join against the previous level, count the hits.
-    """
-    subsets = counts.select(
-        *groups, "itemset", "support", drop_one_subsets("itemset", k, include_last=False).alias("subs")
-    ).select(*groups, "itemset", "support", F.size("subs").alias("needed"), F.explode("subs").alias("sub"))
-    prev = previous.select(*groups, F.col("itemset").alias("sub"))
-    hits = subsets.join(prev, groups + ["sub"], "left_semi")
-    return (
-        hits.groupBy(*groups, "itemset", "support", "needed")
-        .agg(F.count(F.lit(1)).alias("hits"))
-        .where(F.col("hits") == F.col("needed"))
-        .select(*groups, "itemset", "support")
+    return found.join(kept, [*groups, "prefix", "v"], "left_semi")
+
+
+def _prune(supports: DataFrame, previous: DataFrame, groups: list[str]) -> DataFrame:
+    """Keep itemsets all of whose drop-one subsets were kept at the previous level."""
+    subsets = supports.withColumn("subs", drop_one_subsets(F.col("itemset"))).select(
+        *groups, "itemset", "support", F.size("subs").alias("needed"), F.explode("subs").alias("sub")
     )
+    hits = subsets.join(previous.select(*groups, F.col("itemset").alias("sub")), [*groups, "sub"], "left_semi")
+    counted = hits.groupBy(*groups, "itemset", "support", "needed").agg(F.count(F.lit(1)).alias("hits"))
+    return counted.where("hits = needed").select(*groups, "itemset", "support")

@@ -9,10 +9,9 @@ Two pairings exist:
 * *drop-one*: ``A`` is ``I`` with one element removed.  Each itemset explodes into its
   distinct drop-one subsets and equi-joins the previous level on the subset.
 * *containment*: every distinct value of ``A`` occurs in ``I``, multiplicity ignored, as
-  the original occurrence-counting miner pairs them.  This is a containment join: explode
-  the distinct values of ``I``, equi-join on ``A``'s first value and the level, then
-  check the rest with ``forall``.  Each pair meets exactly once and no nested loop or
-  cartesian product is planned.
+  occurrence-counting rule sets pair them.  Each itemset explodes into the subsets of its
+  distinct values and equi-joins the previous level on the antecedents' distinct values.
+  Those subsets are frequent itemsets themselves, so they are no more than the miner found.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.operators.mining import drop_one_subsets
+from basketry.functions.lists import drop_one_subsets, nonempty_subsets
 
 RULE_COLUMNS = ["k", "antecedent", "itemset", "confidence"]
 
@@ -49,42 +48,21 @@ def association_rules(
         F.col("support").alias("antecedent_support"),
     )
     if pairing == "drop_one":
-        exploded = big.select(
-            *groups,
-            "k",
-            "itemset",
-            F.col("support").alias("itemset_support"),
-            F.explode(_drop_one(F.col("itemset"))).alias("antecedent"),
-        )
-        joined = exploded.join(antecedents, groups + ["k", "antecedent"])
+        keys = drop_one_subsets(F.col("itemset"))
+        antecedents = antecedents.withColumn("key", F.col("antecedent"))
     elif pairing == "containment":
-        exploded = big.select(
-            *groups,
-            "k",
-            "itemset",
-            F.col("support").alias("itemset_support"),
-            F.explode(F.array_distinct("itemset")).alias("anchor"),
-        )
-        keyed = antecedents.withColumn("anchor", F.col("antecedent")[0])
-        joined = exploded.join(keyed, groups + ["k", "anchor"]).where(
-            F.forall("antecedent", lambda a: F.array_contains(F.col("itemset"), a))
-        )
+        keys = nonempty_subsets(F.array_distinct("itemset"))
+        antecedents = antecedents.withColumn("key", F.array_distinct("antecedent"))
     else:
         raise ValueError(f"unknown pairing {pairing!r}")
+    exploded = big.select(*groups, "k", "itemset", F.col("support").alias("itemset_support"), F.explode(keys).alias("key"))
+    joined = exploded.join(antecedents, [*groups, "k", "key"])
     cols = groups + ["k", "antecedent", "itemset", _confidence().alias("confidence")]
     if with_support:
         cols += ["antecedent_support", "itemset_support"]
     return joined.select(*cols)
 
 
-def _drop_one(itemset: F.Column) -> F.Column:
-    """Distinct drop-one subsets of a sorted array of any size."""
-    n = F.size(itemset)
-    return F.array_distinct(
-        F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.concat(F.slice(itemset, 1, i), F.slice(itemset, i + 2, n)))
-    )
-
-
 def min_confidence_filter(rules: DataFrame, min_confidence: float | None) -> DataFrame:
     """Rules whose confidence (in percent) reaches ``min_confidence``; all when None."""
     if min_confidence is None:
@@ -104,6 +82,3 @@ def top_rules_per_antecedent(rules: DataFrame, n: int = 5) -> DataFrame:
         .where(F.col("rank") <= n)
         .select("antecedent", "rank", "itemset", "confidence")
     )
-
-
-__all__ = ["RULE_COLUMNS", "association_rules", "drop_one_subsets", "min_confidence_filter", "top_rules_per_antecedent"]

@@ -123,11 +123,10 @@ def _mine(
     min_support: int | None,
     max_size: int,
     support_step: int,
-    occurrence: bool = False,
 ) -> DataFrame:
     bags = ctx.scratch.materialize(bags, "bags")
     s = support_count(total_weight(bags), min_support)
-    return frequent_itemsets(bags, s, max_size, support_step, scratch=ctx.scratch, occurrence=occurrence)
+    return frequent_itemsets(bags, s, max_size, support_step, scratch=ctx.scratch)
 
 
 def _session_bags(spark: SparkSession, data_dir: str, ctx: JobContext, event_type: str | None = None) -> DataFrame:
@@ -178,10 +177,14 @@ def frequent_itemsets_occurrence(
     max_size: int = 2,
     support_step: int = 0,
 ) -> DataFrame:
-    """Frequent product multisets over user baskets with repeats, counting occurrences."""
+    """Frequent product multisets over user baskets with repeats, counting occurrences.
+
+    Pairs by default: an account with thousands of repeated products lifts nearly every set
+    of them over the threshold, so the listing itself grows with the power of ``max_size``.
+    """
     ctx = JobContext(spark, "frequent_itemsets_occurrence")
     bags = B.weighted_bags(B.user_product_bags(valid_log(spark, data_dir, ctx)))
-    return _mine(ctx, bags, min_support, max_size, support_step, occurrence=True)
+    return _mine(ctx, bags, min_support, max_size, support_step)
 
 
 def frequent_itemsets_unbounded(spark: SparkSession, data_dir: str, min_support: int | None = None) -> DataFrame:
@@ -342,7 +345,7 @@ def mine_product_rules(
     spark: SparkSession,
     data_dir: str,
     min_support: int | None = None,
-    max_size: int = 2,
+    max_size: int = DEFAULT_MAX_SIZE,
     support_step: int = 0,
     out_dir: str | None = None,
 ) -> DataFrame:
@@ -370,5 +373,5 @@ def family_rules_reference_mode(
     ctx = JobContext(spark, "family_rules_reference_mode", out_dir)
     sessions = _sessions(spark, data_dir, ctx, keep_repeats=True)
     bags = B.occurrence_bags(B.session_baskets(sessions, distinct=False))
-    itemsets = _mine(ctx, bags, min_support, max_iterations - 1, 1, occurrence=True)
+    itemsets = _mine(ctx, bags, min_support, max_iterations - 1, 1)
     return _write_rules(ctx, association_rules(itemsets, pairing="containment").select(*RULE_COLUMNS))

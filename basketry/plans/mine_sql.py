@@ -211,7 +211,7 @@ baskets AS (SELECT user_id AS basket_id, list_sort(list_distinct(list({_num('t',
 
 
 PRODUCT_RULES_SQL = _with(
-    VALID_LOG_CTE, _product_baskets_cte(), presence_itemsets_ctes(max_size=2), RULES_CTE
+    VALID_LOG_CTE, _product_baskets_cte(), presence_itemsets_ctes(), RULES_CTE
 ) + "\nSELECT k, antecedent, itemset, confidence FROM rules"
 
 

@@ -103,7 +103,7 @@ def test_g2_rules_and_confidence(spark):
 
 
 def test_g3_occurrence_counting_and_containment_pairing(spark):
-    itemsets = frequent_itemsets(_bags(spark, [[1, 2, 2], [1, 2, 3]], occurrence=True), 1, 3, occurrence=True)
+    itemsets = frequent_itemsets(_bags(spark, [[1, 2, 2], [1, 2, 3]], occurrence=True), 1, 3)
     assert _itemsets(itemsets) == {
         (1,): 2, (2,): 3, (3,): 1, (1, 2): 3, (1, 3): 1, (2, 2): 1, (2, 3): 1, (1, 2, 2): 1, (1, 2, 3): 1
     }

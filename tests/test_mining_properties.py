@@ -72,7 +72,7 @@ def test_presence_matches_brute_force(spark, seed, s, m, step):
 def test_occurrence_matches_brute_force(spark, seed, s, m, step):
     baskets = _random_baskets(seed, repeats=True)
     bags = B.occurrence_bags(_frame(spark, baskets))
-    got = {tuple(r.itemset): r.support for r in frequent_itemsets(bags, s, m, step, occurrence=True).collect()}
+    got = {tuple(r.itemset): r.support for r in frequent_itemsets(bags, s, m, step).collect()}
     assert got == brute_occurrence(baskets, s, m, step)
 
 
