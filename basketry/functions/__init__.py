@@ -1,7 +1,6 @@
 """Column expressions shared by the operators; all of them run inside the JVM."""
 
 from basketry.functions.lists import (
-    binomial,
     label_list,
     numbers_from_labels,
     parse_int_list,
@@ -12,7 +11,6 @@ from basketry.functions.lists import (
 )
 
 __all__ = [
-    "binomial",
     "label_list",
     "numbers_from_labels",
     "parse_int_list",

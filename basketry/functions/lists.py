@@ -123,22 +123,5 @@ def nonempty_subsets(values: Column) -> Column:
     return F.filter(subsets, lambda s: F.size(s) > 0)
 
 
-def binomial(n: str, k: str) -> Column:
-    """Exact ``C(n, k)`` for ``k >= 1``, from SQL expressions ``n`` and ``k``.
-
-    Small ``k`` (the usual itemset sizes) use closed forms in plain arithmetic, which
-    stays in generated code; larger ``k`` multiply step by step,
-    ``C(n, i) = C(n, i - 1) * (n - i + 1) div i``, so every quotient is whole and no
-    floating point enters the count.
-    """
-    m = f"CAST({n} AS BIGINT)"
-    return F.expr(
-        f"CASE WHEN {k} = 1 THEN {m} "
-        f"WHEN {k} = 2 THEN {m} * ({m} - 1) div 2 "
-        f"WHEN {k} = 3 THEN {m} * ({m} - 1) * ({m} - 2) div 6 "
-        f"ELSE aggregate(sequence(1, CAST({k} AS INT)), CAST(1 AS BIGINT), (acc, i) -> acc * ({m} - i + 1) div i) END"
-    )
-
-
 def _regex_literal(sep: str) -> str:
     return "".join("\\" + ch if ch in r".^$*+?()[]{}|\\" else ch for ch in sep)

@@ -25,33 +25,37 @@ EVENT_KEY = ["day", "user_id", "session_id", "products", "event_type"]
 SESSION_COLUMNS = ["day", "user_id", "session_id", "items", "event_type"]
 
 
-def distinct_events(valid: DataFrame, with_arrival: bool = True, extra: tuple[str, ...] = ()) -> DataFrame:
-    """One row per distinct event; ``arrived_at`` is the earliest arrival of its copies.
-
-    ``extra`` names further key columns (such as a batch number) kept with each event.
-    """
-    keys = [*EVENT_KEY, *extra]
+def distinct_events(valid: DataFrame, with_arrival: bool = True) -> DataFrame:
+    """One row per distinct event; ``arrived_at`` is the earliest arrival of its copies."""
     if with_arrival:
-        return valid.groupBy(*keys).agg(F.min("arrived_at").alias("arrived_at"))
-    return valid.select(*keys).distinct()
+        return valid.groupBy(*EVENT_KEY).agg(F.min("arrived_at").alias("arrived_at"))
+    return valid.select(*EVENT_KEY).distinct()
 
 
-def event_product_families(events: DataFrame, catalog_pairs: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def event_product_families(events: DataFrame, catalog_pairs: DataFrame, keys: list[str] = EVENT_KEY) -> DataFrame:
     """One row per distinct (event, product token, family).
 
     A product repeated in one event counts once, a product under two families gives two
     rows, and products missing from the catalog give none.
     """
-    keys = [*EVENT_KEY, *extra]
     products = events.select(*keys, F.explode(F.array_distinct(product_tokens(F.col("products")))).alias("product_id"))
     return products.join(catalog_pairs, "product_id").select(*keys, "product_id", "family_id")
 
 
-def event_family_lists(product_families: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def event_family_lists(product_families: DataFrame, keys: list[str] = EVENT_KEY) -> DataFrame:
     """Each event's families, sorted by code point, repeats kept (one per product)."""
-    return product_families.groupBy(*EVENT_KEY, *extra).agg(
-        F.sort_array(F.collect_list("family_id")).alias("families")
-    )
+    return product_families.groupBy(*keys).agg(F.sort_array(F.collect_list("family_id")).alias("families"))
+
+
+def log_family_lists(valid: DataFrame, catalog_pairs: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The family list of every distinct event of the log.
+
+    A digest stands for the product text, so the rows of a long order's products do not
+    each carry the whole order.  ``extra`` names further key columns, such as a batch number.
+    """
+    keys = ["day", "user_id", "session_id", "event_type", "digest", *extra]
+    events = valid.withColumn("digest", F.sha2("products", 256)).groupBy(*keys).agg(F.first("products").alias("products"))
+    return event_family_lists(event_product_families(events, catalog_pairs, keys), keys)
 
 
 def merge_sessions(lines: DataFrame, keep_repeats: bool = False) -> DataFrame:
@@ -104,9 +108,7 @@ def family_sessions(
     """
     if event_type is not None:
         valid = valid.where(F.col("event_type") == event_type)
-    events = distinct_events(valid, with_arrival=False)
-    lists = event_family_lists(event_product_families(events, catalog_pairs))
-    return merge_sessions(lists, keep_repeats=keep_repeats)
+    return merge_sessions(log_family_lists(valid, catalog_pairs), keep_repeats=keep_repeats)
 
 
 def session_lines_families(session_lines: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ job's output folder, replacing earlier output, and read later steps from what th
 from __future__ import annotations
 
 from pyspark.ml.fpm import PrefixSpan
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.lists import numbers_from_labels
@@ -26,8 +26,9 @@ from basketry.plans.common import (
     total_weight,
     valid_log,
 )
-from basketry.plans.compare import day_number
+from basketry.plans.compare import day_number, group_thresholds
 from basketry.sources.tables import read_session_lines
+from basketry.streaming.replay import rules_after_each_batch
 
 ITEMSET_COLUMNS = ["k", "itemset", "support"]
 
@@ -375,3 +376,36 @@ def family_rules_reference_mode(
     bags = B.occurrence_bags(B.session_baskets(sessions, distinct=False))
     itemsets = _mine(ctx, bags, min_support, max_iterations - 1, 1)
     return _write_rules(ctx, association_rules(itemsets, pairing="containment").select(*RULE_COLUMNS))
+
+
+def incremental_family_rules(
+    spark: SparkSession,
+    data_dir: str,
+    min_support: int | None = None,
+    max_size: int = DEFAULT_MAX_SIZE,
+    support_step: int = 0,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Family rules as they stand after each UTC day of arriving log rows; returns the latest.
+
+    All days are mined in one run, and each day's rules are written to a folder of its own
+    (``batch=<n>``, days counted in order), so a run that was stopped can simply be repeated.
+    """
+    ctx = JobContext(spark, "incremental_family_rules", out_dir)
+    valid = valid_log(spark, data_dir, ctx).withColumn("date", F.floor(F.unix_seconds("arrived_at") / 86_400))
+    order = Window.orderBy("date")
+    days = ctx.scratch.materialize(
+        valid.select("date").distinct().select("date", (F.dense_rank().over(order) - 1).alias("batch")), "days"
+    )
+    last = days.agg(F.max("batch")).collect()[0][0] or 0
+    rules = rules_after_each_batch(
+        valid.join(days, "date"),
+        catalog_pairs(spark, data_dir),
+        last,
+        lambda bags: group_thresholds(bags, "grp", min_support),
+        max_size,
+        support_step,
+        ctx.scratch,
+    )
+    written = ctx.write(rules.withColumnRenamed("grp", "batch"), "rules", partition_by="batch")
+    return written.where(F.col("batch") == last).select(*RULE_COLUMNS)

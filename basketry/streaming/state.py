@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from basketry.operators.sessions import event_family_lists, event_product_families, distinct_events
+from basketry.operators.sessions import log_family_lists
 
 STATE_SCHEMA = T.StructType(
     [
@@ -45,7 +45,7 @@ _LOG_SCHEMA = "version bigint, batch_id bigint, source string"
 
 def session_partials(valid: DataFrame, catalog_pairs: DataFrame) -> DataFrame:
     """Partial session states from parsed log rows: least row and family set per session."""
-    lists = event_family_lists(event_product_families(distinct_events(valid, with_arrival=False), catalog_pairs))
+    lists = log_family_lists(valid, catalog_pairs)
     row = F.struct("day", "user_id", "event_type", "families").alias("row")
     exploded = lists.select("session_id", row, F.posexplode(F.array_distinct("families")).alias("pos", "family")).select(
         "session_id", F.when(F.col("pos") == 0, F.col("row")).alias("row"), "family"

@@ -3,7 +3,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from basketry.functions.lists import binomial, parse_decimal, parse_int_list, render_double, render_int_list, split_tokens
+from basketry.functions.lists import parse_decimal, parse_int_list, render_double, render_int_list, split_tokens
 
 
 def test_render_double_is_shortest_round_trip_without_exponent(spark):
@@ -41,11 +41,6 @@ def test_decimal_parsing_rejects_nan_empty_and_overflow(spark):
     assert got == [41.2, None, None, None, 75.0, None]
 
 
-def test_binomial_is_exact(spark):
-    row = spark.range(1).select(binomial("40", "20").alias("a"), binomial("7", "1").alias("b"), binomial("3", "3").alias("c")).first()
-    assert (row.a, row.b, row.c) == (137846528820, 7, 1)
-
-
 def test_split_tokens_drops_empty_and_trims(spark):
     # Made-up product lists with the separators the shop's files use.
     df = spark.createDataFrame([("p-1,p-2,",), ("p-1, p-2,,p-3",), ("",), (None,)], "p string")

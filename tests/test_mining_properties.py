@@ -106,3 +106,21 @@ def test_agrees_with_fpgrowth_at_constant_support(spark):
     expected = {tuple(sorted(r.items)): r.freq for r in model.freqItemsets.collect() if len(r.items) <= 3}
     got = {tuple(r.itemset): r.support for r in frequent_itemsets(B.presence_bags(_frame(spark, baskets)), s, 3).collect()}
     assert got == expected
+
+
+def test_very_long_baskets(spark):
+    rng = random.Random(11)
+    short = [rng.sample(range(1, 10_001), 20) for _ in range(200)]
+    bags = B.presence_bags(_frame(spark, [*short, list(range(1, 10_001))]))
+    got = {tuple(r.itemset): r.support for r in frequent_itemsets(bags, 4, 3).collect()}
+    counts = Counter(v for b in short for v in b)
+    common = [v for v in counts if counts[v] >= 3]
+    # No set of three items reaches four baskets, so pairs are the longest to count here.
+    trimmed = [[v for v in b if v in common] for b in [*short, common]]
+    assert got == brute_presence(trimmed, 4, 2, 0)
+
+
+def test_pairs_of_a_basket_expanded_in_parts(spark):
+    bags = B.presence_bags(_frame(spark, [list(range(600)), [1, 599]]))
+    got = {tuple(r.itemset): r.support for r in frequent_itemsets(bags, 1, 2).where("k = 2").collect()}
+    assert got == {pair: 2 if pair == (1, 599) else 1 for pair in itertools.combinations(range(600), 2)}
