@@ -71,6 +71,18 @@ def test_near_duplicates_form_classes(spark):
     assert near_dup.keep_one_of_each_class(texts(spark, rows)).count() == len(set(got.values()))
 
 
+def test_similar_texts_are_linked_among_many_that_share_a_passage(spark):
+    passage = prose(0, 175).split()
+    rows = []
+    for i in range(60):
+        other = [*passage]
+        for j, word in enumerate("xyzw"):
+            other[8 + i % 5 + 40 * j] = word
+        rows += [" ".join([*words, prose(100 + i, 25)]) for words in (passage, other)]
+    got = {r.doc_id: r.class_id for r in near_dup.near_duplicate_classes(texts(spark, rows)).collect()}
+    assert [got[i] for i in range(len(rows))] == [i // 2 * 2 for i in range(len(rows))]
+
+
 def test_components_match_a_plain_search(spark):
     rng = random.Random(4)
     links = [(rng.randrange(300), rng.randrange(300)) for _ in range(200)] + [(i, i + 1) for i in range(1000, 1040)]
