@@ -83,6 +83,12 @@ def test_similar_texts_are_linked_among_many_that_share_a_passage(spark):
     assert [got[i] for i in range(len(rows))] == [i // 2 * 2 for i in range(len(rows))]
 
 
+def test_unlike_texts_stay_when_ids_are_missing_or_repeat(spark):
+    rows = [(None, prose(1, 50)), (None, prose(2, 50)), (7, prose(3, 50)), (7, prose(4, 50)), (7, prose(4, 50)), (8, prose(1, 50))]
+    kept = near_dup.keep_one_of_each_class(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text for r in kept) == sorted(prose(i, 50) for i in range(1, 5))
+
+
 def test_components_match_a_plain_search(spark):
     rng = random.Random(4)
     links = [(rng.randrange(300), rng.randrange(300)) for _ in range(200)] + [(i, i + 1) for i in range(1000, 1040)]
