@@ -25,7 +25,6 @@ TRAIN_ROWS = 6000
 SIZE, HIDDEN = 32, 24
 INPUTS = 2 * SIZE
 _CELL_BITS = 15
-_PARTS = 4
 _AS_WRITTEN = np.arange(256, dtype=np.uint8)
 
 
@@ -44,21 +43,31 @@ def _cells(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def learn_word_vectors(docs: DataFrame, text: str = "text") -> np.ndarray:
-    """Unit vectors of all word cells, from each word itself and the two on either side."""
+    """Unit vectors of all word cells, from each word itself and the two on either side in its text."""
+    names = [f"v{i}" for i in range(SIZE)]
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, total = _index_vectors(), np.zeros((1 << _CELL_BITS, SIZE), np.float32)
+        index = np.concatenate([_index_vectors(), np.zeros((1, SIZE), np.float32)])
+        total = np.zeros(index.shape)
         for batch in batches:
-            for cells, _ in _cells(batch.column(0)):
-                for far in range(-2, 3):
-                    to, near = (cells[:len(cells) - far], cells[far:]) if far >= 0 else (cells[-far:], cells[:far])
-                    pairs, times = np.unique(to << _CELL_BITS | near, return_counts=True)
-                    np.add.at(total, pairs >> _CELL_BITS, index[pairs & (len(index) - 1)] * times[:, None].astype(np.float32))
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["total"])
+            for cells, first in _cells(batch.column(0)):
+                cells = np.insert(cells, np.repeat(first[1:], 2), len(index) - 1)  # two empty places keep texts apart
+                near = index[cells]
+                around = near.copy()
+                for far in (1, 2):
+                    around[far:] += near[:-far]
+                    around[:-far] += near[far:]
+                order = np.argsort(cells.astype(np.uint16), kind="stable")
+                starts = np.flatnonzero(np.diff(cells[order], prepend=-1))
+                total[cells[order[starts]]] += np.add.reduceat(around[order], starts, axis=0)
+        some = np.flatnonzero(total[:-1].any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(some), *(pa.array(v) for v in total[some].T.copy())], ["cell", *names])
 
     send_code(docs.sparkSession)
-    parts = docs.select(text).repartition(_PARTS).mapInArrow(summed, "total binary").toLocalIterator()
-    total = sum((np.frombuffer(r.total, np.float32).reshape(-1, SIZE) for r in parts), np.zeros((1, SIZE), np.float32))
+    parts = docs.select(text).mapInArrow(summed, ", ".join(["cell bigint", *(f"{v} double" for v in names)]))
+    sums = parts.groupBy("cell").agg(*(F.sum(v).alias(v) for v in names)).toPandas()
+    total = np.zeros((1 << _CELL_BITS, SIZE), np.float32)
+    total[sums.cell.to_numpy()] = sums[names].to_numpy()
     total = total + _index_vectors() * (np.abs(total).sum(axis=1, keepdims=True) == 0)
     return total / np.maximum(np.linalg.norm(total, axis=1, keepdims=True), 1e-9)
 
@@ -133,12 +142,12 @@ def score_quality(docs: DataFrame, labelled: DataFrame, text: str = "text", labe
                   train_rows: int = TRAIN_ROWS) -> DataFrame:
     """Add a probability of label 1 to every text, learned from the texts and labels of ``labelled``.
 
-    Rows without text or label teach nothing.  A null text is scored like an empty one.
+    What words mean is learned from all texts of ``docs``, with or without a label.  Rows without text or label teach nothing.  A null text is scored like an empty one.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).dropna()
     share = min(1.0, train_rows / max(1, rows.count()))
     rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
-    vectors = learn_word_vectors(rows)
+    vectors = learn_word_vectors(docs, text)
 
     def pooled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -184,6 +184,16 @@ def test_quality_is_learned(spark):
     assert {r.score for r in quality.score_quality(df, df.where("false")).collect()} == {0.5}
 
 
+def test_quality_knows_words_that_only_texts_without_labels_have(spark):
+    draw = lambda seed, *parts: " ".join(random.Random(seed).choices([w for p in parts for w in WORDS[16 * p:16 * p + 16]], k=40))
+    labelled = [draw(i, i % 2) for i in range(200)]
+    linking = [draw(i, i % 2, i % 2 + 2) for i in range(200, 600)]
+    rows = [*labelled, *linking, *(draw(i, i % 2 + 2) for i in range(600, 700))]
+    df = texts(spark, rows).withColumn("quality", (F.col("doc_id") % 2).cast("int"))
+    got = quality.score_quality(df, df.where("doc_id < 200")).where("doc_id >= 600").collect()
+    assert sum((r.score >= 0.5) == bool(r.quality) for r in got) >= 95
+
+
 def test_language_model_counts_and_scores(spark):
     rows = [*(prose(i % 7, 30) for i in range(60)), *ODD]
     got = language_model.score_texts(texts(spark, rows).withColumn("held_out", F.col("doc_id") % 10 == 0)).collect()
