@@ -90,9 +90,8 @@ def slices(texts: pa.Array, size: int = PIECE_BYTES) -> Iterator[tuple[int, np.n
         row = end
 
 
-def words(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray = SPACED,
-          fold: np.ndarray = LOWER) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of a slice in order, and each text's first word (one more entry ends the last)."""
+def spans(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray = SPACED) -> tuple[np.ndarray, np.ndarray]:
+    """First and past-the-end bytes of all words of a slice, in order."""
     kind = classes[data]
     edge = np.empty(len(data) + 1, bool)
     edge[0] = edge[-1] = True
@@ -101,8 +100,19 @@ def words(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray = SPACED,
     cuts = np.flatnonzero(edge)
     starts, ends = cuts[:-1], cuts[1:]
     full = kind[starts] != 0 if len(starts) else np.zeros(0, bool)
-    starts, ends = starts[full], ends[full]
+    return starts[full], ends[full]
+
+
+def hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: np.ndarray = LOWER) -> np.ndarray:
+    """64-bit hashes of stretches of bytes."""
     up, down = _powers(max(20, int(len(data)).bit_length()))
     total = np.zeros(len(data) + 1, U64)
     np.cumsum(_byte_values()[fold[data]] * up[:len(data)], out=total[1:])
-    return mix((total[ends] - total[starts]) * down[starts]), np.searchsorted(starts, offsets)
+    return mix((total[ends] - total[starts]) * down[starts])
+
+
+def words(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray = SPACED,
+          fold: np.ndarray = LOWER) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of a slice in order, and each text's first word (one more entry ends the last)."""
+    starts, ends = spans(data, offsets, classes)
+    return hashes(data, starts, ends, fold), np.searchsorted(starts, offsets)
