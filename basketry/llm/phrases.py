@@ -32,7 +32,7 @@ FIRST_SHARE = 10_000
 """Growth starts from words that make up at most this fraction of their language."""
 
 _BITS = 1 << 26
-_SLICE = 1 << 22
+_SLICE = 1 << 20
 _STEP = U64(0x9E3779B97F4A7C15)
 _ENDS = np.zeros(256, bool)
 _ENDS[[10, 11, 12, 13, *b".,;:!?"]] = True
