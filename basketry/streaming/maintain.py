@@ -17,9 +17,9 @@ Per batch:
    * ``recommendations`` are rebuilt for those users against a fixed rule set;
    * ``support`` counts sessions per family and per family pair, by the same
      subtract-old, add-new rule.
-4. Commit every derived table, then the session state last.  Each commit records the
-   batch id, so a batch replayed after a failure is skipped by the tables that already
-   hold it, and re-sent rows merge to the same state: nothing is lost or counted twice.
+4. Publish all tables together, by one record that also names the batch.  After a stop
+   before it, nothing of the batch is visible and it is applied again; a batch replayed after
+   it is skipped, and re-sent rows merge to the same state: nothing is lost or counted twice.
 """
 
 from __future__ import annotations
@@ -110,7 +110,7 @@ class LogMaintainer:
             "recommendations": RECOMMENDATIONS_SCHEMA,
             "support": SUPPORT_SCHEMA,
         }
-        self.stores = {t: VersionedTable(spark, f"{self.root}/{t}", schemas[t]) for t in self.tables}
+        self.stores = {t: VersionedTable(spark, f"{self.root}/{t}", schemas[t], leader=self.state) for t in self.tables}
 
     # -- reading the maintained tables
 
@@ -132,7 +132,10 @@ class LogMaintainer:
     # -- applying a batch
 
     def apply(self, rows: DataFrame, batch_id: int, source: str = "") -> None:
-        """Merge one batch of raw log rows into every maintained table (idempotent per source and id)."""
+        """Merge one batch of raw log rows into every maintained table (idempotent per source and id).
+
+        All tables become current together, when the session state is published.
+        """
         if self.state.done(batch_id, source):
             return
         scratch = Scratch(self.spark, f"batch-{batch_id}")
@@ -156,7 +159,7 @@ class LogMaintainer:
 
         if "purchases" in self.tables:
             delta = _contributions(old_touched, -1).unionByName(_contributions(new_touched, 1))
-            purchases = self._commit("purchases", _apply_counts(self.table("purchases"), delta, ["user_id", "item"]), batch_id, source)
+            purchases = self.stores["purchases"].stage(_apply_counts(self.table("purchases"), delta, ["user_id", "item"]))
             affected = scratch.materialize(delta.select("user_id").distinct(), "affected-users")
             if "history" in self.tables:
                 rebuilt = (
@@ -166,22 +169,16 @@ class LogMaintainer:
                 )
                 rebuilt = scratch.materialize(rebuilt, "rebuilt-history")
                 kept = self.table("history").join(affected, "user_id", "left_anti")
-                self._commit("history", kept.unionByName(rebuilt), batch_id, source)
+                self.stores["history"].stage(kept.unionByName(rebuilt))
                 if "recommendations" in self.tables:
                     fresh = recommend(rebuilt, self.rules, self.exclude_purchased)
                     kept_recs = self.table("recommendations").join(affected, "user_id", "left_anti")
-                    self._commit("recommendations", kept_recs.unionByName(fresh), batch_id, source)
+                    self.stores["recommendations"].stage(kept_recs.unionByName(fresh))
         if "support" in self.tables:
             delta = _support_contributions(old_touched, -1).unionByName(_support_contributions(new_touched, 1))
-            self._commit("support", _apply_counts(self.table("support"), delta, ["itemset"]), batch_id, source)
+            self.stores["support"].stage(_apply_counts(self.table("support"), delta, ["itemset"]))
         self.state.publish(batch_id, source)
 
-    def _commit(self, name: str, df: DataFrame, batch_id: int, source: str) -> DataFrame:
-        store = self.stores[name]
-        if store.done(batch_id, source):
-            return store.current()
-        return store.commit(df, batch_id, source)
-
 
 def run_log_stream(
     spark: SparkSession,

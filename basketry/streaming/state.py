@@ -93,18 +93,24 @@ class VersionedTable:
     ``stage`` writes the next version's files; ``publish`` appends its row to the log,
     which is the commit point.  One writer owns a table at a time; it reads the log once
     and then tracks the head itself.
+
+    A table with a ``leader`` has no log: its version is the leader's, so publishing the
+    leader makes the staged versions of both current at once.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str, leader: VersionedTable | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.leader = leader
         self._head: tuple[int, int, str] | None = None
         self._head_read = False
         self._staged: int | None = None
 
     def last(self) -> tuple[int, int, str] | None:
         """``(version, batch_id, source)`` of the last committed version, or None."""
+        if self.leader is not None:
+            return self.leader.last()
         if not self._head_read:
             log = read_if_present(self.spark, f"{self.path}/_commits", _LOG_SCHEMA)
             row = log.orderBy(F.col("version").desc()).limit(1).collect()

@@ -12,7 +12,7 @@ from basketry.operators.validate import parse_shop_log
 from basketry.plans.common import catalog_pairs
 from basketry.plans.reports import render_rule_lines
 from basketry.runtime import shared_dir
-from basketry.sources.tables import read_shop_log
+from basketry.sources.tables import SHOP_LOG_SCHEMA, read_shop_log
 from basketry.streaming.maintain import LogMaintainer
 from basketry.streaming.state import VersionedTable
 from oracle import rows_of
@@ -47,6 +47,40 @@ def test_batches_merge_to_the_full_build(spark, small_dir):
     assert resumed.state.done(3) and _sorted(resumed.sessions()) == before
 
 
+@pytest.mark.parametrize(("step", "restarted_as"), [(3, "first"), (4, "second"), (5, "second")])
+def test_a_stop_between_two_tables_counts_nothing_twice(spark, monkeypatch, step, restarted_as):
+    # Made-up log lines and catalog.
+    row = lambda day, user, session, products, kind: (f"d-{day}", user, session, products, kind, datetime(2026, 3, 2 + day, 12))
+    batches = [[row(0, "u-1", "u-1_0", "p-1,p-2", "SALE")], [row(1, "u-1", "u-1_0", "p-3", "SALE"), row(1, "u-2", "u-2_0", "p-1", "SALE")]]
+    batches = [spark.createDataFrame(b, SHOP_LOG_SCHEMA) for b in batches]
+    cat = spark.createDataFrame([(f"p-{n}", f"f-{n}") for n in (1, 2, 3)], "product_id string, family_id string")
+    tables = ("history", "support")
+    purchases = {("u-1", "f-1", 1), ("u-1", "f-2", 1), ("u-1", "f-3", 1), ("u-2", "f-1", 1)}
+    root = f"{shared_dir(spark)}/tests-{uuid.uuid4().hex[:8]}"
+    LogMaintainer(spark, root, cat, tables).apply(batches[0], 0, "first")
+    calls = iter(range(1, 100))
+
+    def stopping(work):
+        def run(*args, **kwargs):
+            if next(calls) == step:
+                raise RuntimeError("stopped")
+            return work(*args, **kwargs)
+
+        return run
+
+    with monkeypatch.context() as patch:
+        patch.setattr(VersionedTable, "stage", stopping(VersionedTable.stage))
+        patch.setattr(VersionedTable, "publish", stopping(VersionedTable.publish))
+        with pytest.raises(RuntimeError, match="stopped"):
+            LogMaintainer(spark, root, cat, tables).apply(batches[1], 1, "first")
+    m = LogMaintainer(spark, root, cat, tables)
+    for i, batch in enumerate(batches):
+        m.apply(batch, i, restarted_as)
+    assert {tuple(r) for r in m.table("purchases").collect()} == purchases
+    support = {tuple(r.itemset): r.sessions for r in m.table("support").collect()}
+    assert support == {("f-1",): 2, ("f-2",): 1, ("f-3",): 1, ("f-1", "f-2"): 1, ("f-1", "f-3"): 1, ("f-2", "f-3"): 1}
+
+
 def test_a_new_source_counts_its_batches_anew(spark):
     table = VersionedTable(spark, f"{shared_dir(spark)}/tests-{uuid.uuid4().hex[:8]}", "n bigint")
     table.commit(spark.range(3).toDF("n"), 5, "first")
