@@ -74,7 +74,7 @@ def frequent_itemsets(
     for k in range(3, max_size + 1):
         candidates = _extend(found, links, groups)
         supports = _support(candidates, groups).where(F.col("support") >= level_threshold(min_support, support_step, k))
-        level = _kept_level(_prune(supports, level, groups), min_support, support_step, groups, k, scratch)
+        level = _kept_level(prune(supports, level, groups), min_support, support_step, groups, k, scratch)
         if level.isEmpty():
             break
         levels = levels.unionByName(level)
@@ -166,7 +166,7 @@ def _in_level(found: DataFrame, level: DataFrame, groups: list[str]) -> DataFram
     return found.join(kept, [*groups, "prefix", "v"], "left_semi")
 
 
-def _prune(supports: DataFrame, previous: DataFrame, groups: list[str]) -> DataFrame:
+def prune(supports: DataFrame, previous: DataFrame, groups: list[str]) -> DataFrame:
     """Keep itemsets all of whose drop-one subsets were kept at the previous level."""
     subsets = supports.withColumn("subs", drop_one_subsets(F.col("itemset"))).select(
         *groups, "itemset", "support", F.size("subs").alias("needed"), F.explode("subs").alias("sub")
@@ -174,3 +174,22 @@ def _prune(supports: DataFrame, previous: DataFrame, groups: list[str]) -> DataF
     hits = subsets.join(previous.select(*groups, F.col("itemset").alias("sub")), [*groups, "sub"], "left_semi")
     counted = hits.groupBy(*groups, "itemset", "support", "needed").agg(F.count(F.lit(1)).alias("hits"))
     return counted.where("hits = needed").select(*groups, "itemset", "support")
+
+
+def negative_border(itemsets: DataFrame, items: DataFrame, max_size: int) -> DataFrame:
+    """The smallest sets up to ``max_size`` that are not among ``itemsets``: ``k, itemset``.
+
+    ``itemsets`` (``k, itemset``) holds every subset of its sets, and ``items`` every item ``v``.
+    All smaller subsets of a border set are among the itemsets, so if none of the border
+    is frequent, no other set is either.
+    """
+    singles = items.select(F.lit(1).alias("k"), F.array("v").alias("itemset"))
+    border = singles.join(itemsets.where("k = 1"), "itemset", "left_anti").select("k", "itemset")
+    for k in range(2, max_size + 1):
+        level = itemsets.where(F.col("k") == k - 1)
+        begun = level.select(F.slice("itemset", 1, k - 2).alias("prefix"), F.element_at("itemset", -1).alias("v"))
+        joined = begun.join(begun.withColumnRenamed("v", "next"), "prefix").where("v < next")
+        grown = joined.select(F.concat("prefix", F.array("v", "next")).alias("itemset"), F.lit(0).alias("support"))
+        unknown = grown.join(itemsets.where(F.col("k") == k), "itemset", "left_anti")
+        border = border.unionByName(prune(unknown, level, []).select(F.lit(k).alias("k"), "itemset"))
+    return border

@@ -1,4 +1,4 @@
-"""Jobs that learn from sessions: tastes for recommendations, and which sessions end in a purchase."""
+"""Jobs that learn from sessions: tastes, which sessions end in a purchase, and products with the same buyers."""
 
 from __future__ import annotations
 
@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators import tastes as T
+from basketry.operators.affinity import strong_pairs
 from basketry.operators.conversion import score_conversion, viewed_sessions
 from basketry.operators.sessions import log_family_lists
+from basketry.operators.validate import product_tokens
 from basketry.plans.common import JobContext, catalog_pairs, sessions_table, valid_log
 from basketry.plans.compare import day_number
 from basketry.plans.recommend import DEFAULT_CUT_DAY
@@ -46,3 +48,15 @@ def session_conversion_model(spark: SparkSession, data_dir: str) -> DataFrame:
     events = log_family_lists(valid_log(spark, data_dir), catalog_pairs(spark, data_dir))
     sessions = ctx.scratch.materialize(viewed_sessions(events), "viewed")
     return score_conversion(sessions).select("session_id", F.size("viewed").alias("n_viewed"), "held_out", "converted", "score")
+
+
+def strong_product_pairs(spark: SparkSession, data_dir: str, min_similarity: float = 0.1, min_common: int = 3) -> DataFrame:
+    """Products that largely share their buyers, rarely bought ones included.
+
+    ``similarity`` is the share of both products' buyers that bought both.  Values are exact, and
+    a pair at the least similarity is missed about once in a thousand times.
+    """
+    ctx = JobContext(spark, "strong_product_pairs")
+    sales = valid_log(spark, data_dir).where("event_type = 'SALE'")
+    buyers = sales.select("user_id", F.explode(product_tokens(F.col("products"))).alias("product")).distinct()
+    return strong_pairs(buyers, min_similarity, min_common, ctx.scratch)
