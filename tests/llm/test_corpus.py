@@ -209,6 +209,28 @@ def test_language_model_counts_and_scores(spark):
     assert sum(r.score for r in got[:60]) > sum(r.base_score for r in got[:60])
 
 
+def test_model_scores_match_a_plain_model_with_a_large_vocabulary(spark):
+    """The scores of a word-pair model after Witten and Bell, with every word's own frequency."""
+    rng = random.Random(5)
+    rows = [" ".join(f"w{int(30_000 * rng.random() ** 4)}" for _ in range(100)) for _ in range(600)]
+    got = language_model.score_texts(texts(spark, rows).withColumn("held_out", F.col("doc_id") % 10 == 0)).collect()
+    split = [[None, *t.split(), None] for t in rows]
+    count, after = Counter(), {}
+    for i, words in enumerate(split):
+        if i % 10:
+            count.update(words[1:])
+            for a, b in zip(words, words[1:], strict=False):
+                after.setdefault(a, Counter())[b] += 1
+    total, off = sum(count.values()), []
+    for r in got:
+        score = 0
+        for a, b in zip(split[r.doc_id], split[r.doc_id][1:], strict=False):
+            own, seen = (count[b] + 0.1) / (total + 0.1 * (len(count) + 1)), after.get(a, Counter())
+            score += math.log10((seen[b] + len(seen) * own) / (seen.total() + len(seen)) if seen else own)
+        off.append(abs(r.score - score) / r.n_tokens)
+    assert max(off) < 0.05 and sum(off) / len(off) < 0.02
+
+
 def test_rising_numbers_are_found_in_compact_form():
     values = np.unique(np.random.default_rng(0).integers(0, 1 << 40, 3000).astype(np.uint64))
     packed = language_model.EliasFano(values)
