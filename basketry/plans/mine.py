@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from basketry.functions.lists import numbers_from_labels
 from basketry.operators import baskets as B
 from basketry.operators import sessions as S
+from basketry.operators.bundles import bundles, mutual_links
 from basketry.operators.mining import frequent_itemsets
 from basketry.operators.rules import RULE_COLUMNS, association_rules, min_confidence_filter, top_rules_per_antecedent
 from basketry.plans.common import (
@@ -326,6 +327,17 @@ def top_rules(
     return top_rules_per_antecedent(association_rules(itemsets), n)
 
 
+def family_bundles(spark: SparkSession, data_dir: str, min_support: int | None = None, min_confidence: float = 30.0) -> DataFrame:
+    """Families that customers take together, grouped into bundles for shared pages and offers.
+
+    Two families are linked if the rules in both directions reach ``min_confidence`` percent; a
+    bundle is all that can be reached over links, and is named after its smallest family.
+    """
+    ctx = JobContext(spark, "family_bundles")
+    rules = association_rules(family_itemsets(spark, data_dir, ctx, min_support, 2, 0))
+    return bundles(mutual_links(rules, min_confidence), ctx.scratch)
+
+
 def rules_with_support(
     spark: SparkSession,
     data_dir: str,

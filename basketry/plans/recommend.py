@@ -22,7 +22,7 @@ from basketry.plans.common import (
 from basketry.operators.sessions import remerge_sessions
 from basketry.runtime import write_text_lines
 from basketry.sources.tables import read_session_lines
-from basketry.sources.text import read_history_csv, write_history_csv
+from basketry.sources.text import read_history_csv, read_matches_text, write_history_csv, write_matches_text
 
 DEFAULT_RULE_SET = "full_run"
 # First day of the test period in the hold-out evaluation: about three quarters of the
@@ -94,6 +94,15 @@ def collapse_matches_to_recommendations(
     return ctx.write(R.collapse_matches(matches), "recommendations")
 
 
+def recommend_from_saved_matches(
+    spark: SparkSession, data_dir: str, rule_set: str = DEFAULT_RULE_SET, out_dir: str | None = None
+) -> DataFrame:
+    """Save each user's matched rules as text lines, then recommend from those lines alone."""
+    ctx = JobContext(spark, "recommend_from_saved_matches", out_dir)
+    write_matches_text(match_rules_to_history(spark, data_dir, rule_set, out_dir), ctx.path("matches"))
+    return ctx.write(R.collapse_matches(read_matches_text(spark, ctx.path("matches"))), "recommendations")
+
+
 def recommend_from_rules(
     spark: SparkSession,
     data_dir: str,

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketry.operators import affinity, changes
+from basketry.operators.bundles import bundles, mutual_links
 from basketry.operators.mining import negative_border
 from basketry.plans import estimates, mine, recommend, release
 from basketry.plans import mine_sql as MQ
@@ -99,3 +100,18 @@ def test_a_release_splits_old_and_new_recommendations(spark, small_dir, out_dir)
         assert sorted(r.kept + r.added) == sorted(new.get(r.user_id, [])) and sorted(r.kept + r.removed) == sorted(old.get(r.user_id, []))
     rounded = lambda df: sorted(map(repr, df.select("antecedent", "itemset", F.round("confidence", 6)).collect()))
     assert rounded(spark.read.parquet(f"{out_dir}/release_new_rules/rules")) == rounded(mine.mine_family_rules(spark, small_dir))
+
+
+def test_bundles_are_what_links_reach(spark):
+    rng = random.Random(6)
+    pairs = {tuple(sorted(rng.sample(range(60), 2))) for _ in range(35)} | {(i, i + 1) for i in range(100, 140)}
+    one_way = {(200, 201), (100, 200)}
+    rules = [(2, [x], list(p), 40.0) for p in pairs for x in p] + [(2, [x], list(p), 40.0 if x == p[0] else 20.0) for p in one_way for x in p]
+    links = mutual_links(spark.createDataFrame(rules, "k int, antecedent array<long>, itemset array<long>, confidence double"), 30.0)
+    least = {x: x for p in pairs for x in p}
+    for _ in least:
+        for a, b in pairs:
+            least[a] = least[b] = min(least[a], least[b])
+    sizes = Counter(least.values())
+    assert {tuple(r) for r in bundles(links, Scratch(spark, "tests")).collect()} == {(f, b, sizes[b]) for f, b in least.items()}
+    assert bundles(links.limit(0), Scratch(spark, "tests")).count() == 0
