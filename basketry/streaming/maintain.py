@@ -28,7 +28,6 @@ from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from basketry.operators.recommend import recommend
 from basketry.operators.reports import with_lateness

@@ -3,7 +3,6 @@
 from datetime import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from basketry.operators import baskets as B
 from basketry.operators import compare as C
