@@ -1,5 +1,6 @@
 """The corpus operators on small rows made for the tests, against plain versions in Python."""
 
+import itertools
 import math
 import os
 import random
@@ -7,11 +8,13 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from basketry.llm import (components, decontamination, embedding_dup, language_id, language_model, line_dedup, near_dup,
                           personal_data, quality, sentencepiece_codec, sharding, tables)
+from basketry.llm.words import slices
 
 WORDS = [a + b for a in ("ba", "ke", "lo", "mi", "nu", "ra", "so", "ti") for b in ("da", "fe", "gi", "ho", "ju", "ka", "le", "po")]
 ODD = [None, "", " ", "\n\n", "a", "a", "...", "日本語 é 😀", "x" * 30_000]
@@ -83,6 +86,41 @@ def test_similar_texts_are_linked_among_many_that_share_a_passage(spark):
     assert [got[i] for i in range(len(rows))] == [i // 2 * 2 for i in range(len(rows))]
 
 
+def test_copies_of_one_text_are_one_class_though_unlike_each_other(spark):
+    original = prose(7, 400).split()
+    rows = [" ".join(original)]
+    for i in range(60):
+        copy = [*original]
+        for place in random.Random(i).sample(range(0, 400, 8), 5):
+            copy[place] = f"edit{i}"
+        rows.append(" ".join(copy))
+    got = near_dup.near_duplicate_classes(texts(spark, rows)).select("class_id").distinct().collect()
+    assert [r.class_id for r in got] == [0]
+
+
+def test_near_duplicate_classes_match_all_pairs(spark):
+    rng, rows = random.Random(9), []
+    for family in range(40):
+        words = prose(200 + family, rng.randint(20, 300)).split()
+        for _ in range(rng.randint(1, 6)):
+            copy = [*words]
+            for _ in range(rng.randint(0, max(1, len(words) // 60))):
+                copy[rng.randrange(len(words))] = f"new{rng.random()}"
+            rows.append(" ".join(copy))
+    rarity = near_dup.word_rarity(texts(spark, rows))
+    _, data, offsets = next(slices(pa.array(rows)))
+    doc, key, weight = near_dup.shingles(data, offsets, rarity)
+    bags = [dict(zip(key[doc == i].tolist(), np.exp(weight[doc == i]).tolist(), strict=True)) for i in range(len(rows))]
+    root = list(range(len(rows)))
+    for i, j in itertools.combinations(range(len(rows)), 2):
+        both = sum(min(w, bags[j][k]) for k, w in bags[i].items() if k in bags[j])
+        if both >= 0.8 * (sum(bags[i].values()) + sum(bags[j].values()) - both) and root[i] != root[j]:
+            low, high = sorted((root[i], root[j]))
+            root = [low if r == high else r for r in root]
+    got = {r.doc_id: r.class_id for r in near_dup.near_duplicate_classes(texts(spark, rows)).collect()}
+    assert [got[i] for i in range(len(rows))] == root
+
+
 def test_unlike_texts_stay_when_ids_are_missing_or_repeat(spark):
     rows = [(None, prose(1, 50)), (None, prose(2, 50)), (7, prose(3, 50)), (7, prose(4, 50)), (7, prose(4, 50)), (8, prose(1, 50))]
     kept = near_dup.keep_one_of_each_class(spark.createDataFrame(rows, "doc_id long, text string")).collect()
