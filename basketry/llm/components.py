@@ -13,14 +13,13 @@ def connected_components(links: DataFrame, left: str = "a", right: str = "b") ->
 
     Every step hooks a node's neighbours to the smallest among them, first the larger
     neighbours, then the smaller ones, until all that is left are stars around each
-    component's smallest node.  The number of steps grows with the logarithm of the
+    component's smallest node, which is checked before each step.  The number of steps grows with the logarithm of the
     graph's size.  Links with a null end or from a node to itself are left out.
     """
     scratch = Scratch(links.sparkSession, "components")
     u, v = F.col(left), F.col(right)
     stars = scratch.materialize(links.where(u != v).select(F.greatest(u, v).alias("u"), F.least(u, v).alias("v")).distinct(), "links")
-    state = None
-    while True:
+    while not _only_stars(stars):
         both = stars.union(stars.select("v", "u"))
         least = scratch.materialize(both.groupBy(F.col("u").alias("of")).agg(F.least(F.min("u"), F.min("v")).alias("m")), "least")
         larger = both.join(least, F.col("u") == F.col("of")).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
@@ -29,8 +28,11 @@ def connected_components(links: DataFrame, left: str = "a", right: str = "b") ->
         hooked = larger.join(least, F.col("u") == F.col("of"))
         smaller = hooked.where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v")).union(hooked.select("u", F.col("m").alias("v")))
         stars = scratch.materialize(smaller.distinct(), "links")
-        now = stars.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v")), F.countDistinct("u")).first()
-        if now == state or not now[0]:
-            break
-        state = now
     return stars.select(F.col("u").alias("node"), F.col("v").alias("component")).union(stars.select("v", "v").distinct())
+
+
+def _only_stars(links: DataFrame) -> bool:
+    """Whether each node with a link to a smaller one has just that link."""
+    ends = links.select("u", F.lit(1).alias("down"), F.lit(0).alias("up")).union(links.select("v", F.lit(0), F.lit(1)))
+    nodes = ends.groupBy("u").agg(F.sum("down").alias("down"), F.sum("up").alias("up"))
+    return not nodes.agg(F.expr("count_if(down > 1 or down = 1 and up > 0)")).first()[0]
