@@ -6,7 +6,9 @@ texts draw the same one with the probability of their weighted Jaccard similarit
 Each text that agrees with others in a whole band of draws is compared with one of them, the
 one most like the rest.  Texts of a band that this leaves apart, as they may only share a
 passage, are then compared across a sample of their shingles, again each with one text a
-shingle.  So the work grows in proportion to a group of texts, never with its square.
+shingle.  These two steps connect most texts at a cost in proportion to their number.  Texts
+of a band that are still in different components are then compared each with each by their
+draws, so no similar pair of a band stays apart.
 """
 
 from __future__ import annotations
@@ -35,6 +37,8 @@ _CELL_BITS = 14
 _KEY = U64((1 << 44) - 1)
 _SAMPLE = 48
 """About so many shingles of a text lead to further comparisons, all of them if it has no more."""
+_BLOCK = 4096
+"""Texts of one bucket are compared each with each in blocks of about so many, one pair of blocks at a time."""
 _DEVIATIONS = 4
 """Pairs go unverified if they agree in fewer draws than similar texts do, by so many standard deviations."""
 
@@ -139,10 +143,15 @@ def _profiles(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
     return found.groupBy("key").agg(*(F.first(c).alias(c) for c in ("buckets", "sketch", "sample")))
 
 
+def _least_draws(similarity: float) -> float:
+    """In how many draws texts of this similarity agree at least, but for very few."""
+    draws = BANDS * DRAWS
+    return draws * similarity - _DEVIATIONS * (draws * similarity * (1 - similarity)) ** 0.5
+
+
 def _likely(pairs: DataFrame, profiles: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) that agree in about as many draws as similar texts do."""
-    draws = BANDS * DRAWS
-    least = draws * similarity - _DEVIATIONS * (draws * similarity * (1 - similarity)) ** 0.5
+    draws, least = BANDS * DRAWS, _least_draws(similarity)
 
     def agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -196,17 +205,54 @@ def _bucket_pairs(shared: DataFrame) -> DataFrame:
     return shared.join(leaders, "bucket").where("key <> leader").select(*_pair("key", "leader")).distinct()
 
 
+def _mixed_buckets(shared: DataFrame, found: DataFrame, scratch: Scratch) -> DataFrame:
+    """The texts of buckets with several components: ``key``, ``bucket``, ``component`` and the bucket's ``size``.
+
+    The two texts of a smaller bucket have been compared already.
+    """
+    members = (shared.where("n > 2").join(found, F.col("key") == F.col("node"), "left")
+               .select("key", "bucket", F.coalesce("component", "key").alias("component")))
+    members = scratch.materialize(members, "bucket-members")
+    mixed = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size")).where("low <> high")
+    return members.join(mixed.select("bucket", "size"), "bucket")
+
+
+def _remaining_pairs(shared: DataFrame, found: DataFrame, profiles: DataFrame, similarity: float, scratch: Scratch) -> DataFrame:
+    """All pairs of a bucket's texts in different components that agree in enough draws to be similar."""
+    least = _least_draws(similarity)
+    rows = (_mixed_buckets(shared, found, scratch).join(profiles.select("key", "sketch"), "key")
+            .withColumn("blocks", F.ceil(F.col("size") / _BLOCK))
+            .withColumn("block", F.expr("pmod(xxhash64(key), blocks)"))
+            .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
+            .select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "key", "component", "sketch"))
+
+    def compared(group: pa.Table) -> pa.Table:
+        low, high, block, key, component = (group.column(c).to_numpy() for c in ("low", "high", "block", "key", "component"))
+        sketch = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint8).reshape(len(key), -1)
+        left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+        draws = np.ascontiguousarray(sketch[right].T)
+        found = []
+        for start in range(0, len(left), 256):
+            some = left[start:start + 256]
+            agree = np.zeros((len(some), len(right)), np.uint8)
+            for mine, theirs in zip(sketch[some].T, draws, strict=True):
+                agree += mine[:, None] == theirs
+            i, j = np.nonzero((agree >= least) & (component[some][:, None] != component[right]))
+            found.append(np.stack([key[some[i]], key[right[j]]]))
+        one, other = np.concatenate(found, 1) if found else np.zeros((2, 0), np.int64)
+        pairs = np.unique(np.stack([np.maximum(one, other), np.minimum(one, other)]), axis=1)
+        return pa.table({"a": pairs[0], "b": pairs[1]})
+
+    return rows.groupBy("bucket", "low", "high").applyInArrow(compared, "a bigint, b bigint").distinct()
+
+
 def _shingle_pairs(shared: DataFrame, found: DataFrame, profiles: DataFrame, scratch: Scratch) -> DataFrame:
     """Pairs of texts that no chain of links connects yet, from buckets with several components.
 
     For each sampled shingle, one text that has it is drawn, and all others are paired with it.  Similar texts
     share many shingles, and where others share a passage with them, also some that those lack.
     """
-    members = (shared.where("n > 2").join(found, F.col("key") == F.col("node"), "left")
-               .select("key", "bucket", F.coalesce("component", "key").alias("component")))
-    members = scratch.materialize(members, "bucket-members")
-    mixed = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    apart = members.join(mixed, "bucket", "left_semi").select("key", "component").distinct()
+    apart = _mixed_buckets(shared, found, scratch).select("key", "component").distinct()
     places = scratch.materialize(profiles.join(apart, "key").select("key", "component", F.explode("sample").alias("shingle")), "sampled-shingles")
     turn = F.col("key").bitwiseXOR(F.xxhash64("shingle"))
     drawn = (places.groupBy("shingle").agg(F.min(turn).alias("least"), F.min_by("component", turn).alias("of"), F.min("component").alias("low"), F.max("component").alias("high"))
@@ -233,9 +279,10 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     verified = lambda pairs: _verified(pairs, some, profiles, rarity, similarity, scratch)
     links = verified(_bucket_pairs(shared))
     found = connected_components(links)
-    more = verified(_shingle_pairs(shared, found, profiles, scratch))
-    if not more.isEmpty():
-        found = connected_components(found.union(more), "node", "component")
+    for pairs in (lambda: _shingle_pairs(shared, found, profiles, scratch), lambda: _remaining_pairs(shared, found, profiles, similarity, scratch)):
+        more = verified(pairs())
+        if not more.isEmpty():
+            found = connected_components(found.union(more), "node", "component")
     members = (texts.select("doc_id", "row", "key", F.col("text").isNull().alias("alone")).join(found, F.col("key") == F.col("node"), "left")
                .select("doc_id", "row", "alone", F.coalesce("component", "key").alias("component")))
     members = scratch.materialize(members, "members")

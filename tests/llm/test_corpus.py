@@ -98,15 +98,8 @@ def test_copies_of_one_text_are_one_class_though_unlike_each_other(spark):
     assert [r.class_id for r in got] == [0]
 
 
-def test_near_duplicate_classes_match_all_pairs(spark):
-    rng, rows = random.Random(9), []
-    for family in range(40):
-        words = prose(200 + family, rng.randint(20, 300)).split()
-        for _ in range(rng.randint(1, 6)):
-            copy = [*words]
-            for _ in range(rng.randint(0, max(1, len(words) // 60))):
-                copy[rng.randrange(len(words))] = f"new{rng.random()}"
-            rows.append(" ".join(copy))
+def classes_of_all_pairs(spark, rows):
+    """The smallest row number that chains of similar texts lead to, found by comparing all pairs."""
     rarity = near_dup.word_rarity(texts(spark, rows))
     _, data, offsets = next(slices(pa.array(rows)))
     doc, key, weight = near_dup.shingles(data, offsets, rarity)
@@ -117,8 +110,31 @@ def test_near_duplicate_classes_match_all_pairs(spark):
         if both >= 0.8 * (sum(bags[i].values()) + sum(bags[j].values()) - both) and root[i] != root[j]:
             low, high = sorted((root[i], root[j]))
             root = [low if r == high else r for r in root]
+    return root
+
+
+def test_near_duplicate_classes_match_all_pairs(spark):
+    rng, rows = random.Random(9), []
+    for family in range(40):
+        words = prose(200 + family, rng.randint(20, 300)).split()
+        for _ in range(rng.randint(1, 6)):
+            copy = [*words]
+            for _ in range(rng.randint(0, max(1, len(words) // 60))):
+                copy[rng.randrange(len(words))] = f"new{rng.random()}"
+            rows.append(" ".join(copy))
+    got = {r.doc_id: r.class_id for r in near_dup.near_duplicate_classes(texts(spark, rows)).collect()}
+    assert [got[i] for i in range(len(rows))] == classes_of_all_pairs(spark, rows)
+
+
+def test_similar_texts_are_linked_where_every_passage_is_common(spark):
+    rng = random.Random(2)
+    usual, changed = ([prose(1000 * kind + i, 12) for i in range(24)] for kind in (0, 1))
+    variants = set()
+    while len(variants) < 300:
+        variants.add(frozenset(rng.sample(range(24), rng.randint(1, 3))))
+    rows = [" ".join((changed if i in places else usual)[i] for i in range(24)) for places in sorted(variants, key=sorted)]
     got = {r.doc_id: r.class_id for r in near_dup.near_duplicate_classes(texts(spark, rows)).collect()}
-    assert [got[i] for i in range(len(rows))] == root
+    assert [got[i] for i in range(len(rows))] == classes_of_all_pairs(spark, rows)
 
 
 def test_unlike_texts_stay_when_ids_are_missing_or_repeat(spark):
