@@ -5,7 +5,8 @@ the user's history.  Each antecedent is first looked up by one *anchor*, its lab
 the fewest users, which keeps the join output close to the true match count even when a
 few labels are held by almost every user.  Its other labels are then looked up as rows of
 (user, label).  No row carries a history, so an account with a very long one is spread
-over the shuffle like any other rows.
+over the shuffle like any other rows.  Joins with these rows are merge joins: the files of
+histories are small for the rows they hold, which would be sent whole to every task.
 """
 
 from __future__ import annotations
@@ -78,7 +79,7 @@ def match_rules(history: DataFrame, rules: DataFrame) -> DataFrame:
     complete = begun.where(F.size("others") == 0).select("user_id", "antecedent")
     checked = (
         begun.select("user_id", "antecedent", F.size("others").alias("needed"), F.explode("others").alias("label"))
-        .join(held, ["user_id", "label"], "left_semi")
+        .join(held.hint("merge"), ["user_id", "label"], "left_semi")
         .groupBy("user_id", "antecedent", "needed")
         .agg(F.count(F.lit(1)).alias("found"))
         .where("found = needed")
@@ -122,7 +123,8 @@ def ranked_recommendations(history: DataFrame, rules: DataFrame, n: int) -> Data
         F.max("confidence").alias("score")
     )
     scored = match_rules(history, best).groupBy("user_id", "item").agg(F.max("score").alias("score"))
-    fresh = scored.join(history.select("user_id", F.explode("items").alias("item")), ["user_id", "item"], "left_anti")
+    bought = history.select("user_id", F.explode("items").alias("item"))
+    fresh = scored.join(bought.hint("merge"), ["user_id", "item"], "left_anti")
     order = Window.partitionBy("user_id").orderBy(F.desc("score"), "item")
     return fresh.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n).select("user_id", "rank", "item", "score")
 

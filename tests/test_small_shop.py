@@ -4,6 +4,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from basketry.operators import recommend as R
 from basketry.plans import compare, estimates, mine, recommend
 from basketry.sources.tables import CATALOG_SCHEMA, SHOP_LOG_SCHEMA
 
@@ -78,3 +79,14 @@ def test_rules_after_each_day(spark, shop, out_dir):
     days = spark.read.parquet(f"{out_dir}/incremental_family_rules/rules")
     assert _rules(days.where("batch = 1")) == {((1,), (1, 2)): 100.0, ((2,), (1, 2)): 100.0}
     assert mine.incremental_family_rules(spark, shop, min_support=100).count() == 0
+
+
+def test_purchase_rows_are_not_sent_whole_to_every_task(spark, tmp_path):
+    # Made-up histories and rules.
+    spark.createDataFrame([("u-1", ["f-1", "f-2"]), ("u-2", ["f-1"])], "user_id string, items array<string>").write.parquet(f"{tmp_path}/history")
+    rules = spark.createDataFrame([(["f-1", "f-2"], ["f-1", "f-2", "f-3"], 50.0), (["f-1"], ["f-1", "f-4"], 20.0)],
+                                  "antecedent array<string>, itemset array<string>, confidence double")
+    ranked = R.ranked_recommendations(spark.read.parquet(f"{tmp_path}/history"), rules, 10)
+    joins = [line for line in ranked._jdf.queryExecution().sparkPlan().toString().splitlines() if "LeftAnti" in line or "LeftSemi" in line]
+    assert len(joins) == 2 and all("SortMergeJoin" in line for line in joins)
+    assert sorted(map(tuple, ranked.collect())) == [("u-1", 1, "f-3", 50.0), ("u-1", 2, "f-4", 20.0), ("u-2", 1, "f-4", 20.0)]
