@@ -5,10 +5,11 @@ whatever its arrival time.  Each event's products become their catalog families;
 session then merges its events into one basket of distinct families, taking day, user
 and type from its least event.
 
-Shuffle plan: the event dedupe shuffles once on the event key; the product explode and
-the catalog join (broadcast when the catalog is small) keep that partitioning, so the
-per-event family lists need no second exchange; the session merge shuffles once more on
-``session_id``.  Every aggregation is partial before its exchange, so a session or user
+Shuffle plan: a session's distinct families and least row do not change with repeated rows,
+so the log is not deduplicated for them.  Each row's products become families (a broadcast
+join when the catalog is small) and are shuffled once, on ``session_id``; product text never
+is.  Baskets that keep repeats need every event's own family list, which takes a shuffle on
+the event key first.  Every aggregation is partial before its exchange, so a session or user
 holding a large share of the rows is pre-reduced on the map side instead of landing
 whole in one task.
 """
@@ -58,6 +59,24 @@ def log_family_lists(valid: DataFrame, catalog_pairs: DataFrame, extra: tuple[st
     return event_family_lists(event_product_families(events, catalog_pairs, keys), keys)
 
 
+def session_states(valid: DataFrame, catalog_pairs: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Each session's ``least`` row (day, user, type) and ``items``, the families of all its rows.
+
+    Only rows with a product of the catalog count.  ``extra`` names further key columns, such
+    as a batch number.
+    """
+    row = F.struct("day", "user_id", "event_type").alias("row")
+    products = valid.select("session_id", *extra, row, F.explode(F.array_distinct(product_tokens(F.col("products")))).alias("product_id"))
+    return products.join(catalog_pairs, "product_id").groupBy("session_id", *extra).agg(
+        F.min("row").alias("least"), F.sort_array(F.collect_set("family_id")).alias("items")
+    )
+
+
+def sessions_from_states(states: DataFrame) -> DataFrame:
+    """The sessions table that session states describe."""
+    return states.select("least.day", "least.user_id", "session_id", "items", "least.event_type")
+
+
 def merge_sessions(lines: DataFrame, keep_repeats: bool = False) -> DataFrame:
     """Merge rows of ``(day, user_id, session_id, event_type, families)`` into sessions.
 
@@ -108,7 +127,9 @@ def family_sessions(
     """
     if event_type is not None:
         valid = valid.where(F.col("event_type") == event_type)
-    return merge_sessions(log_family_lists(valid, catalog_pairs), keep_repeats=keep_repeats)
+    if keep_repeats:
+        return merge_sessions(log_family_lists(valid, catalog_pairs), keep_repeats=True)
+    return sessions_from_states(session_states(valid, catalog_pairs))
 
 
 def session_lines_families(session_lines: DataFrame) -> DataFrame:

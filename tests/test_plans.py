@@ -27,6 +27,12 @@ def test_session_build_plan(spark, small_dir):
     assert text.count("Exchange hashpartitioning") <= 3
 
 
+def test_the_session_build_shuffles_no_product_text(spark, small_dir):
+    text = _plan(family_sessions(valid_log(spark, small_dir), catalog_pairs(spark, small_dir)))
+    assert text.count("Exchange hashpartitioning") == 2  # the catalog's own, and one by session
+    assert "Exchange hashpartitioning(session_id" in text and "digest" not in text
+
+
 def test_match_plan_is_an_equi_join(spark, small_dir):
     ctx = JobContext(spark, "plan-check")
     history = R.purchase_history(sessions_table(spark, small_dir, ctx, write=False))
