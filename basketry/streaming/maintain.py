@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from basketry.operators.recommend import recommend
 from basketry.operators.reports import with_lateness
+from basketry.operators.sessions import session_states, sessions_from_states
 from basketry.operators.validate import parse_shop_log
 from basketry.runtime import Scratch
 from basketry.sources.tables import SHOP_LOG_SCHEMA
@@ -39,8 +40,6 @@ from basketry.streaming.state import (
     VersionedTable,
     merge_states,
     read_if_present,
-    session_partials,
-    sessions_from_state,
 )
 
 PURCHASES_SCHEMA = "user_id string, item string, sessions bigint"
@@ -114,7 +113,7 @@ class LogMaintainer:
     # -- reading the maintained tables
 
     def sessions(self) -> DataFrame:
-        return sessions_from_state(self.state.current())
+        return sessions_from_states(self.state.current())
 
     def table(self, name: str) -> DataFrame:
         return self.stores[name].current()
@@ -149,12 +148,9 @@ class LogMaintainer:
         valid, quarantine = parse_shop_log(rows)
         quarantine.write.mode("overwrite").parquet(f"{self.root}/quarantine/batch={source}{batch_id}")
 
-        partials = scratch.materialize(session_partials(valid, self.catalog), "partials")
-        old_state = self.state.current()
-        touched = partials.select("session_id")
-        old_touched = old_state.join(touched, "session_id", "left_semi")
-        new_state = self.state.stage(merge_states(old_state, partials))
-        new_touched = new_state.join(touched, "session_id", "left_semi")
+        new_state = self.state.stage(merge_states(self.state.current(), session_states(valid, self.catalog)))
+        new_touched = new_state.where("touched")
+        old_touched = new_touched.where("before is not null").select("before.*")
 
         if "purchases" in self.tables:
             delta = _contributions(old_touched, -1).unionByName(_contributions(new_touched, 1))

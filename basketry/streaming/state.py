@@ -1,11 +1,11 @@
 """Mergeable session state and a versioned table that stores it.
 
 A session's merged row depends on two things only: the least of its rows (day, user,
-type, sorted family list) and the set of families over all its rows.  Both merge by
-``min`` and set union, which are associative, commutative and idempotent, so partial
-states of the same session built from any split of the log, in any order, with re-sent
-copies, merge to the state of the whole log.  That makes the sessions table maintainable
-batch by batch: merge each batch's partial states into the stored ones.
+type) and the set of families over all its rows.  Both merge by ``min`` and set union,
+which are associative, commutative and idempotent, so partial states of the same session
+built from any split of the log, in any order, with re-sent copies, merge to the state of
+the whole log.  That makes the sessions table maintainable batch by batch: merge each
+batch's partial states into the stored ones.
 
 Stored state lives in a ``VersionedTable``: each committed version is a Parquet folder
 ``v=<n>`` plus a row in an append-only commit log.  A version becomes visible only once
@@ -20,9 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from basketry.operators.sessions import log_family_lists
-
-STATE_SCHEMA = T.StructType(
+_STATE = T.StructType(
     [
         T.StructField("session_id", T.StringType()),
         T.StructField(
@@ -32,7 +30,6 @@ STATE_SCHEMA = T.StructType(
                     T.StructField("day", T.StringType()),
                     T.StructField("user_id", T.StringType()),
                     T.StructField("event_type", T.StringType()),
-                    T.StructField("families", T.ArrayType(T.StringType())),
                 ]
             ),
         ),
@@ -40,40 +37,27 @@ STATE_SCHEMA = T.StructType(
     ]
 )
 
-_LOG_SCHEMA = "version bigint, batch_id bigint, source string"
-
-
-def session_partials(valid: DataFrame, catalog_pairs: DataFrame) -> DataFrame:
-    """Partial session states from parsed log rows: least row and family set per session."""
-    lists = log_family_lists(valid, catalog_pairs)
-    row = F.struct("day", "user_id", "event_type", "families").alias("row")
-    exploded = lists.select("session_id", row, F.posexplode(F.array_distinct("families")).alias("pos", "family")).select(
-        "session_id", F.when(F.col("pos") == 0, F.col("row")).alias("row"), "family"
-    )
-    return exploded.groupBy("session_id").agg(
-        F.min("row").alias("least"), F.sort_array(F.collect_set("family")).alias("items")
-    )
+# ``before`` is the state that the last batch found, ``touched`` whether it had rows of the session.
+STATE_SCHEMA = T.StructType([*_STATE.fields, T.StructField("before", T.StructType(_STATE.fields[1:])), T.StructField("touched", T.BooleanType())])
 
+_LOG_SCHEMA = "version bigint, batch_id bigint, source string"
 
-def merge_states(*states: DataFrame) -> DataFrame:
-    """Merge session states: least of the least rows, union of the family sets."""
-    union = states[0].select("session_id", "least", "items")
-    for s in states[1:]:
-        union = union.unionByName(s.select("session_id", "least", "items"))
-    exploded = union.select("session_id", "least", F.explode("items").alias("family"))
-    return exploded.groupBy("session_id").agg(
-        F.min("least").alias("least"), F.sort_array(F.collect_set("family")).alias("items")
-    )
 
+def merge_states(stored: DataFrame, partials: DataFrame) -> DataFrame:
+    """Merge a batch's partial states into the stored ones: least of the least rows, union of the families.
 
-def sessions_from_state(state: DataFrame) -> DataFrame:
-    """The sessions table a state describes."""
-    return state.select(
-        F.col("least.day").alias("day"),
-        F.col("least.user_id").alias("user_id"),
+    Both have one row a session, so this is a join: stored lists are neither taken apart nor
+    collected again, and a session that the batch leaves alone passes as it is.
+    """
+    old = stored.select("session_id", F.struct("least", "items").alias("old"))
+    new = partials.select("session_id", F.struct("least", "items").alias("new"))
+    both = F.col("old").isNotNull() & F.col("new").isNotNull()
+    return old.join(new, "session_id", "full").select(
         "session_id",
-        "items",
-        F.col("least.event_type").alias("event_type"),
+        F.least("old.least", "new.least").alias("least"),
+        F.when(both, F.sort_array(F.array_union("old.items", "new.items"))).otherwise(F.coalesce("old.items", "new.items")).alias("items"),
+        F.when(both, F.col("old")).alias("before"),
+        F.col("new").isNotNull().alias("touched"),
     )
 
 

@@ -14,7 +14,7 @@ from basketry.plans.reports import render_rule_lines
 from basketry.runtime import shared_dir
 from basketry.sources.tables import SHOP_LOG_SCHEMA, read_shop_log
 from basketry.streaming.maintain import LogMaintainer
-from basketry.streaming.state import VersionedTable
+from basketry.streaming.state import STATE_SCHEMA, VersionedTable, merge_states
 from oracle import rows_of
 
 CUTS = [datetime(2026, 4, 1, tzinfo=timezone.utc), datetime(2026, 6, 1, tzinfo=timezone.utc)]
@@ -81,6 +81,21 @@ def test_a_stop_between_two_tables_counts_nothing_twice(spark, monkeypatch, step
     assert support == {("f-1",): 2, ("f-2",): 1, ("f-3",): 1, ("f-1", "f-2"): 1, ("f-1", "f-3"): 1, ("f-2", "f-3"): 1}
 
 
+def test_stored_sessions_are_joined_not_collected_again(spark):
+    # Made-up states.
+    stored = spark.createDataFrame([("s-1", ("d-1", "u-1", "VIEW"), ["f-1", "f-3"], None, True), ("s-2", ("d-0", "u-2", "SALE"), ["f-1"], None, True)], STATE_SCHEMA)
+    partials = spark.createDataFrame([("s-1", ("d-0", "u-1", "SALE"), ["f-2", "f-3"], None, None), ("s-3", ("d-2", "u-3", "VIEW"), ["f-4"], None, None)], STATE_SCHEMA)
+    merged = merge_states(stored, partials.select("session_id", "least", "items"))
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and "Generate" not in plan
+    rows = {r.session_id: (tuple(r.least), r["items"], r.before and (tuple(r.before.least), r.before["items"]), r.touched) for r in merged.collect()}
+    assert rows == {
+        "s-1": (("d-0", "u-1", "SALE"), ["f-1", "f-2", "f-3"], (("d-1", "u-1", "VIEW"), ["f-1", "f-3"]), True),
+        "s-2": (("d-0", "u-2", "SALE"), ["f-1"], None, False),
+        "s-3": (("d-2", "u-3", "VIEW"), ["f-4"], None, True),
+    }
+
+
 def test_a_new_source_counts_its_batches_anew(spark):
     table = VersionedTable(spark, f"{shared_dir(spark)}/tests-{uuid.uuid4().hex[:8]}", "n bigint")
     table.commit(spark.range(3).toDF("n"), 5, "first")
