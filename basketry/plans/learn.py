@@ -54,7 +54,7 @@ def strong_product_pairs(spark: SparkSession, data_dir: str, min_similarity: flo
     """Products that largely share their buyers, rarely bought ones included.
 
     ``similarity`` is the share of both products' buyers that bought both.  Values are exact, and
-    a pair at the least similarity is missed about once in a thousand times.
+    every pair that reaches both bounds is found.
     """
     ctx = JobContext(spark, "strong_product_pairs")
     sales = valid_log(spark, data_dir).where("event_type = 'SALE'")

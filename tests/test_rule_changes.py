@@ -76,6 +76,14 @@ def test_strong_pairs_match_a_count_of_all(spark):
     assert len(got) >= 0.95 * len(expected) > 10
 
 
+def test_pairs_that_share_wide_users_alone_are_found(spark):
+    # Made-up purchases: four users buy more than the limit of ten products; p-1 and p-2 have no other common buyer.
+    bought = {f"w-{i}": {1, 2, *range(10 * i + 100, 10 * i + 120)} for i in range(4)} | {"u-1": {1, 3}, "u-2": {2, 4}}
+    buyers = spark.createDataFrame([(f"p-{p}", u) for u, ps in bought.items() for p in ps], "product string, user_id string")
+    got = affinity.strong_pairs(buyers, 0.5, 3, Scratch(spark, "tests"), wide_user=10).collect()
+    assert [tuple(r) for r in got] == [("p-1", "p-2", 4, pytest.approx(4 / 6))]
+
+
 def test_rolling_tops_come_from_daily_summaries(spark, small_dir, out_dir):
     rows = estimates.rolling_top_families(spark, small_dir, days=3, n=5, out_dir=out_dir).collect()
     _, sessions = duck(small_dir, MQ.FAMILY_SESSIONS_SQL)
