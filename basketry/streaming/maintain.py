@@ -8,7 +8,8 @@ Per batch:
 
 1. Validate the rows; malformed ones (and, with an allowed lateness, late ones) are
    written to per-batch quarantine folders.
-2. Build partial session states of the batch and merge them into the stored states.
+2. Build partial session states of the batch and merge them with the stored states of the
+   same sessions.  Here as in every table, only changed rows are written.
 3. Derive the changes of the other tables from the sessions the batch touched only:
    * ``purchases`` counts, per user and family, the sale sessions holding the family;
      touched sessions subtract their old contribution and add their new one, so a
@@ -38,8 +39,10 @@ from basketry.sources.tables import SHOP_LOG_SCHEMA
 from basketry.streaming.state import (
     STATE_SCHEMA,
     VersionedTable,
+    latest,
     merge_states,
     read_if_present,
+    total,
 )
 
 PURCHASES_SCHEMA = "user_id string, item string, sessions bigint"
@@ -68,10 +71,9 @@ def _support_contributions(state: DataFrame, sign: int) -> DataFrame:
     return singles.unionByName(pairs).select("itemset", F.lit(sign).cast("bigint").alias("sessions"))
 
 
-def _apply_counts(current: DataFrame, delta: DataFrame, keys: list[str]) -> DataFrame:
-    """Add signed counts to a count table by key, dropping keys that reach zero."""
-    merged = current.select(*keys, "sessions").unionByName(delta.select(*keys, "sessions"))
-    return merged.groupBy(*keys).agg(F.sum("sessions").alias("sessions")).where(F.col("sessions") > 0)
+def _changed_counts(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
+    """What some sessions' old (negative) and new contributions change in a count table."""
+    return old.unionByName(new).groupBy(*keys).agg(F.sum("sessions").alias("sessions")).where(F.col("sessions") != 0)
 
 
 class LogMaintainer:
@@ -101,14 +103,14 @@ class LogMaintainer:
         self.rules = rules
         self.exclude_purchased = exclude_purchased
         self.lateness = allowed_lateness_hours
-        self.state = VersionedTable(spark, f"{self.root}/session_state", STATE_SCHEMA)
-        schemas = {
-            "purchases": PURCHASES_SCHEMA,
-            "history": HISTORY_SCHEMA,
-            "recommendations": RECOMMENDATIONS_SCHEMA,
-            "support": SUPPORT_SCHEMA,
+        self.state = VersionedTable(spark, f"{self.root}/session_state", STATE_SCHEMA, merge=latest("session_id", "items"))
+        kinds = {
+            "purchases": (PURCHASES_SCHEMA, total("user_id", "item")),
+            "history": (HISTORY_SCHEMA, latest("user_id", "items")),
+            "recommendations": (RECOMMENDATIONS_SCHEMA, latest("user_id", "items")),
+            "support": (SUPPORT_SCHEMA, total("itemset")),
         }
-        self.stores = {t: VersionedTable(spark, f"{self.root}/{t}", schemas[t], leader=self.state) for t in self.tables}
+        self.stores = {t: VersionedTable(spark, f"{self.root}/{t}", kinds[t][0], self.state, kinds[t][1]) for t in self.tables}
 
     # -- reading the maintained tables
 
@@ -148,30 +150,24 @@ class LogMaintainer:
         valid, quarantine = parse_shop_log(rows)
         quarantine.write.mode("overwrite").parquet(f"{self.root}/quarantine/batch={source}{batch_id}")
 
-        new_state = self.state.stage(merge_states(self.state.current(), session_states(valid, self.catalog)))
-        new_touched = new_state.where("touched")
-        old_touched = new_touched.where("before is not null").select("before.*")
+        partials = scratch.materialize(session_states(valid, self.catalog), "partials")
+        new = self.state.stage(merge_states(self.state.current(partials.select("session_id")), partials))
+        old = new.where("before is not null").select("before.*")
 
         if "purchases" in self.tables:
-            delta = _contributions(old_touched, -1).unionByName(_contributions(new_touched, 1))
-            purchases = self.stores["purchases"].stage(_apply_counts(self.table("purchases"), delta, ["user_id", "item"]))
-            affected = scratch.materialize(delta.select("user_id").distinct(), "affected-users")
+            delta = _changed_counts(_contributions(old, -1), _contributions(new, 1), ["user_id", "item"])
+            affected = scratch.materialize(self.stores["purchases"].stage(delta).select("user_id").distinct(), "affected-users")
             if "history" in self.tables:
-                rebuilt = (
-                    purchases.join(affected, "user_id", "left_semi")
-                    .groupBy("user_id")
-                    .agg(F.sort_array(F.collect_list("item")).alias("items"))
-                )
-                rebuilt = scratch.materialize(rebuilt, "rebuilt-history")
-                kept = self.table("history").join(affected, "user_id", "left_anti")
-                self.stores["history"].stage(kept.unionByName(rebuilt))
+                purchases = self.stores["purchases"].staged(affected)
+                rebuilt = purchases.groupBy("user_id").agg(F.sort_array(F.collect_list("item")).alias("items"))
+                # Users left without purchases get a row without items, which removes them.
+                rebuilt = self.stores["history"].stage(affected.join(rebuilt, "user_id", "left"))
                 if "recommendations" in self.tables:
-                    fresh = recommend(rebuilt, self.rules, self.exclude_purchased)
-                    kept_recs = self.table("recommendations").join(affected, "user_id", "left_anti")
-                    self.stores["recommendations"].stage(kept_recs.unionByName(fresh))
+                    fresh = recommend(rebuilt.where("items is not null"), self.rules, self.exclude_purchased)
+                    self.stores["recommendations"].stage(affected.join(fresh, "user_id", "left"))
         if "support" in self.tables:
-            delta = _support_contributions(old_touched, -1).unionByName(_support_contributions(new_touched, 1))
-            self.stores["support"].stage(_apply_counts(self.table("support"), delta, ["itemset"]))
+            delta = _changed_counts(_support_contributions(old, -1), _support_contributions(new, 1), ["itemset"])
+            self.stores["support"].stage(delta)
         self.state.publish(batch_id, source)
 
 

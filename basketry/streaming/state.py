@@ -10,13 +10,16 @@ batch's partial states into the stored ones.
 Stored state lives in a ``VersionedTable``: each committed version is a Parquet folder
 ``v=<n>`` plus a row in an append-only commit log.  A version becomes visible only once
 its log row is written, so a job that dies mid-write leaves the last committed version
-current, and writing a version again (after a restart) is harmless.
+current, and writing a version again (after a restart) is harmless.  A version holds only the
+rows that its batch changed, so a small batch costs little however large the table is.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -71,8 +74,30 @@ def read_if_present(spark: SparkSession, path: str, schema: T.StructType | str)
         return spark.createDataFrame([], schema)
 
 
+WHOLE_EVERY = 16
+"""After so many versions of changes the whole table is written, so reading it never takes more."""
+
+
+def latest(key: str, value: str) -> Callable[[DataFrame], DataFrame]:
+    """Merges versions by keeping each key's row of the last one; a row without ``value`` removes its key."""
+    newest_first = Window.partitionBy(key).orderBy(F.desc("v"))
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("place", F.row_number().over(newest_first)).where((F.col("place") == 1) & F.col(value).isNotNull())
+
+    return merge
+
+
+def total(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    """Merges versions by adding up the signed counts of ``sessions``; a key that comes to zero is gone."""
+    return lambda rows: rows.groupBy(*keys).agg(F.sum("sessions").alias("sessions")).where(F.col("sessions") > 0)
+
+
 class VersionedTable:
-    """A table replaced as a whole by numbered versions, with an append-only commit log.
+    """A table kept as numbered versions, with an append-only commit log.
+
+    With ``merge``, a version holds changed rows, and ``merge`` makes the table of the rows of
+    all versions, told apart by their number ``v``.  Without it, a version is the whole table.
 
     ``stage`` writes the next version's files; ``publish`` appends its row to the log,
     which is the commit point.  One writer owns a table at a time; it reads the log once
@@ -82,11 +107,13 @@ class VersionedTable:
     leader makes the staged versions of both current at once.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str, leader: VersionedTable | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str, leader: VersionedTable | None = None,
+                 merge: Callable[[DataFrame], DataFrame] | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.leader = leader
+        self.merge = merge
         self._head: tuple[int, int, str] | None = None
         self._head_read = False
         self._staged: int | None = None
@@ -102,15 +129,37 @@ class VersionedTable:
             self._head_read = True
         return self._head
 
-    def _read(self, version: int) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={version}")
-
-    def current(self) -> DataFrame:
-        """The last committed version, or an empty table with the schema."""
+    def _read(self, version: int, folder: str = "") -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{folder}v={version}")
+
+    def _table(self, version: int, among: DataFrame | None = None) -> DataFrame:
+        """The table as of a version; ``among`` names the keys wanted, so only their rows are merged."""
+        rows = self._read(version)
+        columns = rows.columns
+        if self.merge is not None:
+            # The last whole table before this version, if any, stands for all up to it.
+            first = max(0, (version - 1) // WHOLE_EVERY * WHOLE_EVERY)
+            rows = rows.withColumn("v", F.lit(version))
+            for v in range(first, version):
+                part = self._read(v, "whole/" if v == first > 0 else "")
+                rows = rows.unionByName(part.withColumn("v", F.lit(v)))
+        if among is not None:
+            rows = rows.join(among, among.columns, "left_semi")
+        return rows if self.merge is None else self.merge(rows).select(*columns)
+
+    def current(self, among: DataFrame | None = None) -> DataFrame:
+        """The table as last committed, or an empty one with the schema; ``among`` limits it to some keys."""
         last = self.last()
         if last is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self._read(last[0])
+            # The limit tells the optimizer that there are no rows, which spares a first batch its joins.
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        return self._table(last[0], among)
+
+    def staged(self, among: DataFrame | None = None) -> DataFrame:
+        """The table as it will be once the staged version is published."""
+        if self._staged is None:
+            raise RuntimeError("nothing staged")
+        return self._table(self._staged, among)
 
     def stage(self, df: DataFrame) -> DataFrame:
         """Write ``df`` as the next version, not yet visible; returns the written data."""
@@ -118,6 +167,8 @@ class VersionedTable:
         version = 0 if last is None else last[0] + 1
         df.write.mode("overwrite").parquet(f"{self.path}/v={version}")
         self._staged = version
+        if self.merge is not None and version > 0 and version % WHOLE_EVERY == 0:
+            self._table(version).write.mode("overwrite").parquet(f"{self.path}/whole/v={version}")
         return self._read(version)
 
     def publish(self, batch_id: int, source: str = "") -> None:

@@ -96,6 +96,24 @@ def test_stored_sessions_are_joined_not_collected_again(spark):
     }
 
 
+def test_a_batch_writes_changed_rows_only(spark, monkeypatch):
+    monkeypatch.setattr("basketry.streaming.state.WHOLE_EVERY", 2)
+    # Made-up log lines: each later batch adds to one of 20 sessions; the last makes user u-0's only session u-00's.
+    row = lambda day, user, n, product, kind="SALE": (f"d-{day}", user, f"s-{n}", f"p-{product}", kind, datetime(2026, 3, 2 + day, 12))
+    batches = [[row(5, f"u-{n}", n, 1) for n in range(20)], [row(6, "u-1", 1, 2)], [row(4, "u-2", 2, 3, "VIEW")], [row(7, "u-1", 1, 3)], [row(4, "u-00", 0, 2)]]
+    cat = spark.createDataFrame([(f"p-{n}", f"f-{n}") for n in (1, 2, 3)], "product_id string, family_id string")
+    root = f"{shared_dir(spark)}/tests-{uuid.uuid4().hex[:8]}"
+    m = LogMaintainer(spark, root, cat, ("history", "support"))
+    for i, batch in enumerate(batches):
+        m.apply(spark.createDataFrame(batch, SHOP_LOG_SCHEMA), i)
+        assert spark.read.parquet(f"{root}/session_state/v={i}").count() == len(batch)
+        full = family_sessions(parse_shop_log(spark.createDataFrame(sum(batches[: i + 1], []), SHOP_LOG_SCHEMA))[0], cat)
+        assert _sorted(m.sessions()) == _sorted(full.select(*m.sessions().columns))
+        assert _sorted(m.table("history")) == _sorted(R.purchase_history(full))
+    support = {tuple(r.itemset): r.sessions for r in m.table("support").collect()}
+    assert support == {("f-1",): 20, ("f-2",): 2, ("f-3",): 2, ("f-1", "f-2"): 2, ("f-1", "f-3"): 2, ("f-2", "f-3"): 1}
+
+
 def test_a_new_source_counts_its_batches_anew(spark):
     table = VersionedTable(spark, f"{shared_dir(spark)}/tests-{uuid.uuid4().hex[:8]}", "n bigint")
     table.commit(spark.range(3).toDF("n"), 5, "first")
