@@ -82,12 +82,12 @@ def top_users(events: DataFrame, n: int, total_events: int) -> DataFrame:
     return ranked.select(F.col("rank").cast("int").alias("rank"), "user_id", "events", share.alias("share"))
 
 
-def daily_family_activity(product_families: DataFrame) -> DataFrame:
+def daily_family_activity(product_families: DataFrame, event_key: list[str] = EVENT_KEY) -> DataFrame:
     """Per day, family and event type: distinct events and distinct users touching it."""
-    events = product_families.select(*EVENT_KEY, "family_id").distinct()
-    return events.groupBy("day", "family_id", "event_type").agg(
-        F.count(F.lit(1)).alias("events"), F.countDistinct("user_id").alias("users")
-    )
+    groups = ["day", "family_id", "event_type"]
+    events = product_families.select(*event_key, "family_id").distinct()
+    per_user = events.groupBy(*groups, "user_id").agg(F.count(F.lit(1)).alias("events"))
+    return per_user.groupBy(*groups).agg(F.sum("events").alias("events"), F.count("user_id").alias("users"))
 
 
 def day_end_micros() -> F.Column:

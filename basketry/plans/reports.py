@@ -90,8 +90,10 @@ def top_users_by_events(spark: SparkSession, data_dir: str, n: int = DEFAULT_TOP
 
 def daily_family_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, family and event type: distinct events and users."""
-    events = S.distinct_events(valid_log(spark, data_dir), with_arrival=False)
-    return P.daily_family_activity(S.event_product_families(events, catalog_pairs(spark, data_dir)))
+    # A digest stands for the product text, so the rows of a long order's products stay small.
+    events = valid_log(spark, data_dir).withColumn("digest", F.unhex(F.md5("products")))
+    key = ["day", "user_id", "session_id", "event_type", "digest"]
+    return P.daily_family_activity(S.event_product_families(events, catalog_pairs(spark, data_dir), key), key)
 
 
 def late_log_rows(spark: SparkSession, data_dir: str, allowed_hours: float = DEFAULT_LATENESS_HOURS) -> DataFrame:

@@ -3,7 +3,7 @@
 import pytest
 
 from basketry.operators import recommend as R
-from basketry.plans import mine, recommend
+from basketry.plans import mine, recommend, reports
 from basketry.plans.common import JobContext, catalog_pairs, sessions_table, valid_log, valid_rules
 from basketry.operators.sessions import family_sessions
 
@@ -48,3 +48,9 @@ def test_job_plans(spark, small_dir, job):
 def test_scan_prunes_columns(spark, small_dir):
     text = _plan(mine.dedupe_shop_log(spark, small_dir))
     assert "ReadSchema: struct<day:string,user_id:string,session_id:string,products:string,event_type:string,arrived_at" in text
+
+
+def test_activity_reports_shuffle_small_rows(spark, small_dir):
+    plan = lambda report: report(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan(reports.daily_family_activity).splitlines() if "hashpartitioning" in line]
+    assert shuffles and not any("products#" in line for line in shuffles)
