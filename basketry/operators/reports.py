@@ -62,10 +62,13 @@ def basket_size_histogram(session_baskets: DataFrame, user_bags: DataFrame) -> D
 def family_user_reach(sessions: DataFrame) -> DataFrame:
     """Per family: users reached, users who bought it, and sessions holding it."""
     rows = sessions.select("user_id", "event_type", F.explode("items").alias("family_id"))
-    return rows.groupBy("family_id").agg(
-        F.countDistinct("user_id").alias("users"),
-        F.countDistinct(F.when(F.col("event_type") == "SALE", F.col("user_id"))).alias("buyers"),
-        F.count(F.lit(1)).alias("sessions"),
+    per_user = rows.groupBy("family_id", "user_id").agg(
+        F.count(F.lit(1)).alias("sessions"), F.count_if(F.col("event_type") == "SALE").alias("sales")
+    )
+    return per_user.groupBy("family_id").agg(
+        F.count("user_id").alias("users"),
+        F.count(F.when(F.col("sales") > 0, F.col("user_id"))).alias("buyers"),
+        F.sum("sessions").alias("sessions"),
     )
 
 

@@ -54,3 +54,4 @@ def test_activity_reports_shuffle_small_rows(spark, small_dir):
     plan = lambda report: report(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     shuffles = [line for line in plan(reports.daily_family_activity).splitlines() if "hashpartitioning" in line]
     assert shuffles and not any("products#" in line for line in shuffles)
+    assert "Expand" not in plan(reports.family_user_reach)
