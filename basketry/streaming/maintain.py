@@ -16,8 +16,8 @@ Per batch:
      session whose merged type or user changes moves its families correctly;
    * ``history`` is rebuilt for the users whose purchases changed;
    * ``recommendations`` are rebuilt for those users against a fixed rule set;
-   * ``support`` counts sessions per family and per family pair, by the same
-     subtract-old, add-new rule.
+   * ``support`` counts sessions per family and per family pair; a session never loses a
+     family, so only the families new to it are counted.
 4. Publish all tables together, by one record that also names the batch.  After a stop
    before it, nothing of the batch is visible and it is applied again; a batch replayed after
    it is skipped, and re-sent rows merge to the same state: nothing is lost or counted twice.
@@ -61,14 +61,19 @@ def _contributions(state: DataFrame, sign: int) -> DataFrame:
     )
 
 
-def _support_contributions(state: DataFrame, sign: int) -> DataFrame:
-    """Signed session counts of every family and family pair of some session states."""
-    items = state.select(F.col("items"))
-    singles = items.select(F.explode("items").alias("a")).select(F.array("a").alias("itemset"))
-    pairs = items.select(F.posexplode("items").alias("pos", "a"), "items").select(
-        "a", F.explode(F.slice("items", F.col("pos") + 2, F.greatest(F.size("items") - F.col("pos") - 1, F.lit(0)))).alias("b")
-    ).select(F.array("a", "b").alias("itemset"))
-    return singles.unionByName(pairs).select("itemset", F.lit(sign).cast("bigint").alias("sessions"))
+def support_added(states: DataFrame) -> DataFrame:
+    """How many more sessions hold each family and family pair, after a batch changed these states.
+
+    Merging only ever adds families to a session, so nothing is taken off a count: a session
+    adds its new families, and their pairs with each other and with those it had.
+    """
+    had = F.coalesce("before.items", F.array().cast("array<string>"))
+    grown = states.select(had.alias("had"), F.array_except("items", had).alias("added")).where(F.size("added") > 0)
+    single = grown.select(F.explode("added").alias("a")).select(F.array("a").alias("itemset"))
+    rest = F.slice("added", F.col("pos") + 2, F.size("added"))
+    pairs = grown.select("had", "added", F.posexplode("added").alias("pos", "a")).select("a", F.explode(F.concat("had", rest)).alias("b"))
+    pairs = pairs.select(F.array(F.least("a", "b"), F.greatest("a", "b")).alias("itemset"))
+    return single.unionByName(pairs).groupBy("itemset").agg(F.count(F.lit(1)).alias("sessions"))
 
 
 def _changed_counts(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
@@ -166,8 +171,7 @@ class LogMaintainer:
                     fresh = recommend(rebuilt.where("items is not null"), self.rules, self.exclude_purchased)
                     self.stores["recommendations"].stage(affected.join(fresh, "user_id", "left"))
         if "support" in self.tables:
-            delta = _changed_counts(_support_contributions(old, -1), _support_contributions(new, 1), ["itemset"])
-            self.stores["support"].stage(delta)
+            self.stores["support"].stage(support_added(new))
         self.state.publish(batch_id, source)
 
 

@@ -13,7 +13,7 @@ from basketry.plans.common import catalog_pairs
 from basketry.plans.reports import render_rule_lines
 from basketry.runtime import shared_dir
 from basketry.sources.tables import SHOP_LOG_SCHEMA, read_shop_log
-from basketry.streaming.maintain import LogMaintainer
+from basketry.streaming.maintain import LogMaintainer, support_added
 from basketry.streaming.state import STATE_SCHEMA, VersionedTable, merge_states
 from oracle import rows_of
 
@@ -114,6 +114,15 @@ def test_a_batch_writes_changed_rows_only(spark, monkeypatch):
     assert support == {("f-1",): 20, ("f-2",): 2, ("f-3",): 2, ("f-1", "f-2"): 2, ("f-1", "f-3"): 2, ("f-2", "f-3"): 1}
 
 
+def test_support_counts_only_what_is_new_to_a_session(spark):
+    # Made-up states: s-1 gains f-0 and f-3, s-2 gains nothing, s-3 is new.
+    state = lambda session, had, items: (session, ("d-0", "u-1", "SALE"), items, had and (("d-0", "u-1", "SALE"), had), True)
+    states = spark.createDataFrame([state("s-1", ["f-1", "f-2"], ["f-0", "f-1", "f-2", "f-3"]), state("s-2", ["f-1", "f-2"], ["f-1", "f-2"]),
+                                    state("s-3", None, ["f-0", "f-1"])], STATE_SCHEMA)
+    assert {tuple(r.itemset): r.sessions for r in support_added(states).collect()} == {
+        ("f-0",): 2, ("f-1",): 1, ("f-3",): 1, ("f-0", "f-1"): 2, ("f-0", "f-2"): 1, ("f-0", "f-3"): 1, ("f-1", "f-3"): 1, ("f-2", "f-3"): 1}
+
+
 def test_a_new_source_counts_its_batches_anew(spark):
     table = VersionedTable(spark, f"{shared_dir(spark)}/tests-{uuid.uuid4().hex[:8]}", "n bigint")
     table.commit(spark.range(3).toDF("n"), 5, "first")
